@@ -49,7 +49,7 @@ def valid_date_prefix(c: Column | str) -> Column:
     space and HH:MM:SS, when both parts are valid; null for anything else."""
     col = _col(c)
     matches = col.rlike(_DATE_TEXT)
-    day = F.try_to_date(F.regexp_extract(col, _DATE_TEXT, 1), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.regexp_extract(col, _DATE_TEXT, 1), "yyyy-MM-dd")
     has_time = F.regexp_extract(col, _DATE_TEXT, 2) != ""
     hh = F.regexp_extract(col, _DATE_TEXT, 3).cast("int")
     mm = F.regexp_extract(col, _DATE_TEXT, 4).cast("int")

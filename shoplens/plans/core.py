@@ -11,6 +11,11 @@ from shoplens.sources.tables import read_input, read_inputs
 
 DEFAULT_CUTOFF = "2018-01-01 00:00:00"
 
+# The transform is a pure function of its inputs and a run time. Without an explicit
+# run time it stamps this fixed value, so two builds of the same inputs are equal; the
+# refresh job passes the UTC clock, read once per run.
+DEFAULT_RUN_TIME = "2024-01-01 00:00:00"
+
 
 def order_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total paid per order."""
@@ -53,13 +58,15 @@ def account_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.account_locations(read_input(spark, source_dir, "customers", with_order=True))
 
 
-def customer_dimension(spark: SparkSession, source_dir: str, run_time=None) -> DataFrame:
-    """The 13-column customer dimension, stamped with ``run_time`` (UTC now by default)."""
+def customer_dimension(spark: SparkSession, source_dir: str, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """The 13-column customer dimension, stamped with ``run_time``."""
     raw = read_inputs(spark, source_dir)
     return dimension.customer_dimension(raw["customers"], raw["orders"], raw["payments"], run_time=run_time)
 
 
-def dimension_as_of(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF, run_time=None) -> DataFrame:
+def dimension_as_of(
+    spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF, run_time=DEFAULT_RUN_TIME
+) -> DataFrame:
     """The dimension built only from orders purchased before ``cutoff``."""
     raw = read_inputs(spark, source_dir)
     return dimension.customer_dimension(raw["customers"], raw["orders"], raw["payments"], run_time=run_time, cutoff=cutoff)
