@@ -119,8 +119,12 @@ def _violation(rule: str, length: Column | None) -> Column:
     return F.struct(F.lit(rule).alias("rule"), (length if length is not None else F.lit(None)).cast("long").alias("value_length"))
 
 
-def dimension_violations(dimension: DataFrame) -> DataFrame:
-    """One row per dimension row and target rule it breaks, with the offending length."""
+VIOLATIONS = "violations"
+
+
+def flag_violations(dimension: DataFrame) -> DataFrame:
+    """Every dimension row with an array of the target rules it breaks (empty when
+    it fits). Only the duplicate-key rule needs a grouping; the others are per row."""
     shared = dimension.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
         F.count(F.lit(1)).alias("_n")
     ).where(F.col("_n") > 1).select("customer_key", F.lit(True).alias("_shared"))
@@ -132,16 +136,19 @@ def dimension_violations(dimension: DataFrame) -> DataFrame:
         F.when(F.char_length(F.col(column)) > limit, _violation(rule, F.char_length(F.col(column))))
         for rule, column, limit in LENGTH_RULES
     ]
-    return flagged.select(
-        "customer_key", F.explode(F.filter(F.array(*checks), lambda v: v.isNotNull())).alias("_v")
-    ).select("customer_key", "_v.rule", "_v.value_length")
+    return flagged.select(*dimension.columns, F.filter(F.array(*checks), lambda v: v.isNotNull()).alias(VIOLATIONS))
+
+
+def dimension_violations(dimension: DataFrame, columns: tuple[str, ...] = ("customer_key",)) -> DataFrame:
+    """One row per dimension row and target rule it breaks, with the offending length."""
+    return flag_violations(dimension).select(*columns, F.explode(VIOLATIONS).alias("_v")).select(
+        *columns, "_v.rule", "_v.value_length"
+    )
 
 
 def fitting_rows(dimension: DataFrame) -> DataFrame:
     """Dimension rows that break no rule."""
-    return dimension.join(dimension_violations(dimension).select("customer_key").distinct(), "customer_key", "left_anti").where(
-        F.col("customer_key").isNotNull()
-    )
+    return flag_violations(dimension).where(F.size(VIOLATIONS) == 0).drop(VIOLATIONS)
 
 
 TEXT_COLUMNS = ("customer_key", "customer_city", "customer_state", "zip_code", "customer_segment", "etl_pipeline_ver")

@@ -12,6 +12,7 @@ from shoplens.operators import analytics, persons, quality, sampling
 from shoplens.operators.cleaning import CUSTOMER_COLUMNS
 from shoplens.operators.cleaning import dedup_customers as keep_first_person
 from shoplens.plans import core
+from shoplens.sinks.catalog import replace_table
 from shoplens.sources.tables import read_input, read_inputs
 
 QUARANTINE_TABLE = "input_quarantine"
@@ -204,7 +205,7 @@ def input_quality_report(spark: SparkSession, source_dir: str, quarantine_table:
     that table, so report and quarantine always agree."""
     raw = read_inputs(spark, source_dir, customers_order=False)
     records = quality.quarantine_records(raw["customers"], raw["orders"], raw["payments"])
-    records.write.mode("overwrite").saveAsTable(quarantine_table)
+    replace_table(spark, records, quarantine_table)
     return quality.rule_counts(spark.read.table(quarantine_table))
 
 

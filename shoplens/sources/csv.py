@@ -35,16 +35,53 @@ CSV_OPTIONS = {
 }
 
 
-def normalize_column_names(df: DataFrame) -> DataFrame:
+def normalized_names(headers: Sequence[str]) -> list[str]:
     """Lower-case each header and turn each space into ``_``; nothing else. Headers
     that collide afterwards are an error."""
-    names = [c.lower().replace(" ", "_") for c in df.columns]
+    names = [h.lower().replace(" ", "_") for h in headers]
     seen: dict[str, str] = {}
-    for original, name in zip(df.columns, names):
+    for original, name in zip(headers, names):
         if name in seen:
             raise ValueError(f"headers {seen[name]!r} and {original!r} both normalise to {name!r}")
         seen[name] = original
-    return df.toDF(*names)
+    return names
+
+
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """``df`` with its column names normalised as by ``normalized_names``."""
+    return df.toDF(*normalized_names(df.columns))
+
+
+def _headed_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """All records of the files as text under their normalised header names, header
+    lines removed, with ``_file`` and ``_seq`` giving file order.
+
+    The header is the first record of the first file in name order. A folder written
+    as parts may repeat it at the top of every part, or hold it only in its first
+    part; a file's first record is dropped when it equals the header. The per-file
+    first positions are one row per file, as many as the driver's own file listing,
+    so they are broadcast.
+    """
+    body = spark.read.options(**CSV_OPTIONS).option("header", "false").csv(paths)
+    fields = body.columns
+    raw = body.select(
+        *fields,
+        F.col("_metadata.file_path").alias("_file"),
+        F.monotonically_increasing_id().alias("_seq"),
+    )
+    firsts = raw.groupBy("_file").agg(F.min("_seq").alias("_seq")).withColumn("_top", F.lit(True))
+    marked = raw.join(F.broadcast(firsts), ["_file", "_seq"], "left")
+    header_row = marked.where(F.col("_top")).orderBy("_file").select(*fields).first()
+    if header_row is None:
+        raise ValueError(f"no header in {paths}")
+    header = list(header_row)
+    is_header = F.col("_top").isNotNull() & F.lit(True)
+    for name, value in zip(fields, header):
+        is_header = is_header & F.col(name).eqNullSafe(F.lit(value))
+    names = normalized_names([h if h is not None else "" for h in header])
+    return marked.where(~is_header).select(
+        *[F.col(f).alias(n) for f, n in zip(fields, names)], "_file", "_seq"
+    )
 
 
 def _missing_to_null(c):
@@ -57,13 +94,12 @@ def read_csv(
     schema: StructType | None = None,
     with_order: bool = False,
 ) -> DataFrame:
-    """Read headed CSV text. Without ``schema`` types are inferred from the values."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    """Read headed CSV text. Without ``schema`` every column is text, under its
+    normalised header and with missing values as they are written."""
     paths = [paths] if isinstance(paths, str) else list(paths)
+    raw = _headed_records(spark, paths)
     if schema is None:
-        raw = reader.option("inferSchema", "true").csv(paths)
-        return normalize_column_names(raw)
-    raw = normalize_column_names(reader.csv(paths))
+        return raw.drop("_file", "_seq")
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV input lacks columns {missing}")
@@ -83,14 +119,13 @@ def read_csv(
             ).cast(f.dataType)
         cols.append(value.alias(f.name))
     if with_order:
-        # CSV has no row index: file, split start and the id that grows within a split
-        # together follow file order.
+        # Multi-line CSV files are read whole, one after another within a task, so the
+        # file and the id that grows within a task together follow file order.
         cols.append(
             F.struct(
                 F.lit(0).alias("path_pos"),
-                F.col("_metadata.file_path").alias("file"),
-                F.col("_metadata.file_block_start").alias("row"),
-                F.monotonically_increasing_id().alias("seq"),
+                F.col("_file").alias("file"),
+                F.col("_seq").alias("row"),
             ).alias(ORDER_COLUMN)
         )
     return raw.select(*cols)
