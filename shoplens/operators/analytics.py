@@ -252,3 +252,12 @@ def mask_undelivered_times(orders: DataFrame) -> DataFrame:
 def whole_days_between(start: Column, end: Column) -> Column:
     """Whole days from ``start`` to ``end``, rounded down."""
     return floor_div(F.timestamp_diff("MICROSECOND", start, end), MICROS_PER_DAY)
+
+
+def daily_revenue(delivered: DataFrame) -> DataFrame:
+    """Delivered rows, orders and exact revenue per calendar date of purchase."""
+    return delivered.groupBy(F.to_date("order_purchase_timestamp").alias("purchase_date")).agg(
+        F.count(F.lit(1)).cast("long").alias("delivered_rows"),
+        F.count("order_id").cast("long").alias("orders"),
+        exact_sum("order_value").alias("revenue"),
+    )

@@ -93,19 +93,31 @@ def customer_dimension(
     return finish_dimension(dedup_customers(customers), parts, run_time)
 
 
-def dimension_for_batch(
+def dimension_for_accounts(
     customers: DataFrame,
     orders: DataFrame,
     payments: DataFrame,
-    batch_orders: DataFrame,
+    accounts: DataFrame,
     run_time: str | _dt.datetime | None = None,
 ) -> DataFrame:
-    """Dimension rows of the persons whose kept account has an order in
-    ``batch_orders``, computed from all of that account's orders, as a full build
-    would give them. Only the touched accounts' orders are read past the semi join,
-    so the update set costs in proportion to the batch, not to the history."""
-    touched = batch_orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    """Dimension rows of the persons whose kept (first) account is among
+    ``accounts`` (a ``customer_id`` column), computed from all of that account's
+    orders, as a full build would give them. Only those accounts' orders are read
+    past the semi join, so the cost follows the number of touched accounts."""
+    touched = accounts.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     persons = dedup_customers(customers).join(touched, "customer_id", "left_semi")
     own_orders = orders.join(touched, "customer_id", "left_semi")
     parts = account_metric_parts(delivered_orders(own_orders, payments))
     return finish_dimension(persons, parts, run_time)
+
+
+def dimension_for_batch(
+    customers: DataFrame,
+    orders: DataFrame,
+    payments: DataFrame,
+    batch_orders: DataFrame,
+    run_time: str | _dt.datetime | None = None,
+) -> DataFrame:
+    """Dimension rows of the persons whose kept account has an order in
+    ``batch_orders``, recomputed from all of their orders."""
+    return dimension_for_accounts(customers, orders, payments, batch_orders, run_time)

@@ -16,7 +16,10 @@ TABLES = ("shop_customers", "shop_orders", "shop_payments")
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(source_dir, t + '.parquet')}')")
+        path = os.path.join(source_dir, t + ".parquet")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
