@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import analytics, persons, quality, sampling
+from shoplens.operators import analytics, approx, persons, quality, sampling
 from shoplens.operators.cleaning import CUSTOMER_COLUMNS
 from shoplens.operators.cleaning import dedup_customers as keep_first_person
 from shoplens.plans import core
@@ -232,3 +232,18 @@ def inject_duplicate_customers(
 def surrogate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deterministic 32-digit surrogate id per account."""
     return sampling.surrogate_ids(read_input(spark, source_dir, "customers"))
+
+
+def approx_distinct_persons_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct ordering persons per customer state."""
+    return approx.approx_distinct_persons_by_state(read_input(spark, source_dir, "orders"), _locations(spark, source_dir))
+
+
+def approx_delivery_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of delivery days per state."""
+    return approx.approx_delivery_quantiles(_delivered(spark, source_dir), _locations(spark, source_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate deciles of order totals."""
+    return approx.approx_order_value_quantiles(core.order_values(spark, source_dir))
