@@ -87,3 +87,17 @@ def csv_export(spark: SparkSession, source_dir: str, target: str | None = None)
 def csv_ingest_orders(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Read the three inputs from headed CSV files and return the orders as read."""
     return read_csv_inputs(spark, paths)["orders"]
+
+
+def run_pipeline(
+    spark: SparkSession,
+    csv_paths: dict[str, str],
+    table: str = DIM_TABLE,
+    rejects_table: str = DIM_REJECTS_TABLE,
+) -> catalog.LoadReport:
+    """The whole job from headed CSV files: ``csv_paths`` maps ``customers``,
+    ``orders`` and ``payments`` to files, folders or globs. Reads them with declared
+    types, builds the dimension stamped with one UTC time and fully refreshes
+    ``table``. Returns the load report (rows written and rejected, duplicates
+    removed, table shapes and segment counts)."""
+    return catalog.refresh_dimension(spark, read_csv_inputs(spark, csv_paths), table, rejects_table)

@@ -10,7 +10,7 @@ from shoplens.operators.quality import fitting_rows
 from shoplens.plans import core, loads, reference_sql
 from shoplens.schemas import DIMENSION_COLUMNS
 from shoplens.sinks import catalog, csv
-from shoplens.sources.csv import read_csv
+from shoplens.sources.csv import read_csv, read_csv_inputs
 from shoplens.sources.tables import read_inputs
 from tests.oracle import assert_matches_sql, rows_of
 
@@ -155,3 +155,24 @@ def test_csv_reader_rejects_colliding_headers(spark, tmp_path):
     from shoplens.schemas import ORDERS
     with pytest.raises(ValueError):
         read_csv(spark, str(path), ORDERS)
+
+
+def test_run_pipeline_from_csv_files(spark, small_dir, tmp_path):
+    raw = read_inputs(spark, small_dir, customers_order=False)
+    paths = {}
+    for name, df in raw.items():
+        paths[name] = str(tmp_path / name)
+        csv.export_csv(df, paths[name])
+    fresh_table(spark)
+    report = loads.run_pipeline(spark, paths)
+    table = spark.table(DIM_TABLE)
+    assert report.rows_written == table.count()
+    # Read from CSV, empty and missing-value markers are null, so the expectation is
+    # built from the same CSV inputs.
+    csv_raw = read_csv_inputs(spark, paths)
+    want = fitting_rows(customer_dimension(csv_raw["customers"], csv_raw["orders"], csv_raw["payments"], run_time=STAMP))
+    assert same_rows(table, want)
+    assert table.count() == expected_rows(spark, small_dir).count()
+    shapes = {r["table_name"]: r["rows"] for r in report.details["table_shapes"]}
+    assert shapes["shop_customers"] == raw["customers"].count()
+    assert sum(r["customers"] for r in report.details["segment_counts"]) == table.count()
