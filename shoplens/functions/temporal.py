@@ -18,16 +18,31 @@ def floor_div(numerator: Column, denominator: int) -> Column:
     return ((numerator - rem) / F.lit(denominator)).cast("long")
 
 
+def wall_clock_micros(c: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zone-less timestamp, read from its
+    calendar fields. Unlike a cast to a zoned timestamp, this never depends on the
+    session time zone, so a daylight-saving switch cannot shift a difference."""
+    col = _col(c)
+    day_micros = F.unix_date(F.to_date(col)).cast("long") * F.lit(MICROS_PER_DAY)
+    clock = (F.hour(col).cast("long") * F.lit(3600) + F.minute(col).cast("long") * F.lit(60)) * F.lit(1_000_000)
+    seconds = (F.date_part(F.lit("SECOND"), col) * F.lit(1_000_000)).cast("long")
+    return day_micros + clock + seconds
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Exact microseconds from ``start`` to ``end`` (zone-less timestamps)."""
+    return wall_clock_micros(end) - wall_clock_micros(start)
+
+
 def days_to_deliver(start: Column | str, end: Column | str) -> Column:
     """Whole days from ``start`` to ``end``, rounded down: 23:00 to 01:00 next day is 0,
     one hour before is -1. Null when either side is null."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return floor_div(micros, MICROS_PER_DAY)
+    return floor_div(micros_between(start, end), MICROS_PER_DAY)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Exact seconds from ``start`` to ``end`` as a double (fractions kept)."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / F.lit(1e6)
+    return micros_between(start, end).cast("double") / F.lit(1e6)
 
 
 def timestamp_offset(c: Column | str, days: int = 0, hours: int = 0) -> Column:

@@ -15,6 +15,7 @@ from shoplens.config import DELIVERED_STATUS
 from shoplens.functions.temporal import (
     MICROS_PER_DAY,
     floor_div,
+    micros_between,
     timestamp_iso,
     timestamp_offset,
     valid_date_prefix,
@@ -132,7 +133,7 @@ def installment_profile(payments: DataFrame) -> DataFrame:
 
 def approval_lag_stats(orders: DataFrame) -> DataFrame:
     """Approved and unapproved rows and the purchase-to-approval lag in hours per status."""
-    lag = F.timestamp_diff("MICROSECOND", F.col("order_purchase_timestamp"), F.col("order_approved_at"))
+    lag = micros_between(F.col("order_purchase_timestamp"), F.col("order_approved_at"))
     return orders.groupBy("order_status").agg(
         F.count("order_approved_at").cast("long").alias("approved_rows"),
         F.count_if(F.col("order_approved_at").isNull()).cast("long").alias("unapproved_rows"),
@@ -251,7 +252,7 @@ def mask_undelivered_times(orders: DataFrame) -> DataFrame:
 
 def whole_days_between(start: Column, end: Column) -> Column:
     """Whole days from ``start`` to ``end``, rounded down."""
-    return floor_div(F.timestamp_diff("MICROSECOND", start, end), MICROS_PER_DAY)
+    return floor_div(micros_between(start, end), MICROS_PER_DAY)
 
 
 def daily_revenue(delivered: DataFrame) -> DataFrame:

@@ -120,3 +120,9 @@ def extract_report(raw: dict[str, DataFrame]) -> DataFrame:
 def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the three inputs under their logical names and report what was read."""
     return extract_report(read_inputs(spark, source_dir, customers_order=False))
+
+
+def segment_migration(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """How persons moved between value segments from the dimension as of ``cutoff``
+    to the current one: persons per (segment then, segment now)."""
+    return reports.segment_migration(dimension_as_of(spark, source_dir, cutoff), customer_dimension(spark, source_dir))

@@ -22,13 +22,13 @@ def test_dimension_matches_sql(spark, medium_dir):
     assert_matches_sql(df, reference_sql("customer_dimension"), medium_dir)
 
 
-@pytest.mark.parametrize("name", ["segment_counts", "segments_by_size", "table_shapes"])
+@pytest.mark.parametrize("name", ["segment_counts", "segments_by_size", "table_shapes", "segment_migration"])
 def test_dimension_reports_match_sql(spark, medium_dir, name):
     df = getattr(core, name)(spark, medium_dir)
     assert_matches_sql(df, reference_sql(name), medium_dir)
 
 
-@pytest.mark.parametrize("name", PLAIN + ["segment_counts"])
+@pytest.mark.parametrize("name", PLAIN + ["segment_counts", "segment_migration"])
 def test_core_queries_on_odd_rows(spark, odd_dir, name):
     df = getattr(core, name)(spark, odd_dir)
     assert_matches_sql(df, reference_sql(name), odd_dir)
