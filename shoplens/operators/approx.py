@@ -16,8 +16,10 @@ DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 def approx_distinct_persons_by_state(orders: DataFrame, locations: DataFrame) -> DataFrame:
     """Estimated distinct persons per cleaned state over order rows of any status;
-    rows whose account is null or unknown drop out in the inner join."""
-    located = orders.select("customer_id").join(
+    rows whose account is null or unknown drop out in the inner join. Orders are
+    first reduced to their distinct accounts (combined within each task before the
+    shuffle), so an account with a huge share of the orders costs one row per task."""
+    located = orders.select("customer_id").distinct().join(
         locations.select("customer_id", "customer_unique_id", "customer_state"), "customer_id"
     )
     return located.groupBy("customer_state").agg(

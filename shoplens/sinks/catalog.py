@@ -137,7 +137,7 @@ def bulk_append(spark: SparkSession, df: DataFrame, table: str = DIM_TABLE) -> i
     return written
 
 
-def _drop_path(spark: SparkSession, path: str) -> None:
+def drop_staged(spark: SparkSession, path: str) -> None:
     """Remove a folder this module staged in the same run."""
     hadoop_path, fs = _fs_path(spark, path)
     fs.delete(hadoop_path, True)
@@ -176,7 +176,7 @@ def _load_validated(spark: SparkSession, rows: DataFrame, table: str, rejects_ta
         fitting = staged.where(F.size(VIOLATIONS) == 0).select(*DIMENSION_COLUMNS)
         written = _insert(spark, fitting, table, overwrite=True)
     finally:
-        _drop_path(spark, path)
+        drop_staged(spark, path)
     return written, rejected
 
 

@@ -150,7 +150,7 @@ def _dimension_update(table: str):
         try:
             catalog.upsert_dimension(b.spark, staged, table)
         finally:
-            catalog._drop_path(b.spark, path)
+            catalog.drop_staged(b.spark, path)
 
     return update
 
