@@ -8,7 +8,7 @@ from shoplens.config import DIM_TABLE
 from shoplens.operators.dimension import customer_dimension
 from shoplens.operators.quality import fitting_rows
 from shoplens.plans import core, loads, reference_sql
-from shoplens.schemas import DIMENSION_COLUMNS
+from shoplens.schemas import CUSTOMERS, DIMENSION_COLUMNS, ORDERS, PAYMENTS
 from shoplens.sinks import catalog, csv
 from shoplens.sources.csv import read_csv, read_csv_inputs
 from shoplens.sources.tables import read_inputs
@@ -152,7 +152,6 @@ def test_csv_reader_rejects_colliding_headers(spark, tmp_path):
     path.write_text("Order Id,order_id\n1,2\n")
     with pytest.raises(ValueError):
         read_csv(spark, str(path), schema=None)
-    from shoplens.schemas import ORDERS
     with pytest.raises(ValueError):
         read_csv(spark, str(path), ORDERS)
 
@@ -176,3 +175,33 @@ def test_run_pipeline_from_csv_files(spark, small_dir, tmp_path):
     shapes = {r["table_name"]: r["rows"] for r in report.details["table_shapes"]}
     assert shapes["shop_customers"] == raw["customers"].count()
     assert sum(r["customers"] for r in report.details["segment_counts"]) == table.count()
+
+
+def test_csv_reader_fails_on_a_bad_timestamp_naming_it(spark, tmp_path):
+    # Made-up order rows; the second has an unreadable purchase time.
+    path = tmp_path / "orders.csv"
+    path.write_text(
+        "Order Id,Customer Id,Order Status,Order Purchase Timestamp,Order Approved At,"
+        "Order Delivered Carrier Date,Order Delivered Customer Date,Order Estimated Delivery Date\n"
+        "a1,c1,delivered,2017-01-02T03:04:05,NA,,2017-01-09T00:00:00,2017-01-20T00:00:00\n"
+        "a2,c2,delivered,next tuesday,,,,\n"
+    )
+    df = read_csv(spark, str(path), ORDERS)
+    with pytest.raises(Exception, match="next tuesday"):
+        df.collect()
+
+
+def test_csv_reader_types_customers_and_payments(spark, tmp_path):
+    # Made-up rows: a zip with a leading zero, a missing-value marker and a decimal amount.
+    customers = tmp_path / "c.csv"
+    customers.write_text(
+        "Customer Id,Customer Unique Id,Customer Zip Code Prefix,Customer City,Customer State\n"
+        "c1,p1,01310, sao paulo ,N/A\n"
+    )
+    payments = tmp_path / "p.csv"
+    payments.write_text("Order Id,Payment Sequential,Payment Type,Payment Installments,Payment Value\no1,1,voucher,3,12.30\n")
+    c = read_csv(spark, str(customers), CUSTOMERS).first()
+    assert c.customer_zip_code_prefix == "01310" and c.customer_city == " sao paulo " and c.customer_state is None
+    p = read_csv(spark, str(payments), PAYMENTS)
+    assert dict(p.dtypes)["payment_value"] == "decimal(18,2)" and dict(p.dtypes)["payment_installments"] == "bigint"
+    assert str(p.first().payment_value) == "12.30"
