@@ -262,3 +262,20 @@ def daily_revenue(delivered: DataFrame) -> DataFrame:
         F.count("order_id").cast("long").alias("orders"),
         exact_sum("order_value").alias("revenue"),
     )
+
+
+def delivery_promise_gap_by_state(orders: DataFrame, locations: DataFrame) -> DataFrame:
+    """Delivered rows per state and whole days between the promised day and the
+    delivery's calendar date (negative: early, 0: on the day, positive: late). Rows
+    are counted per (account, gap) before the location join, so a hot account costs
+    one row per gap and task."""
+    promised = valid_date_prefix("order_estimated_delivery_date")
+    eligible = orders.where(
+        (F.col("order_status") == F.lit(DELIVERED_STATUS))
+        & F.col("order_delivered_customer_date").isNotNull()
+        & promised.isNotNull()
+    ).select("customer_id", F.datediff(F.to_date("order_delivered_customer_date"), promised).alias("gap_days"))
+    per_account = eligible.groupBy("customer_id", "gap_days").agg(F.count(F.lit(1)).alias("rows"))
+    return locate(per_account, locations).groupBy("customer_state", "gap_days").agg(
+        F.sum("rows").cast("long").alias("delivered_rows")
+    ).select("customer_state", F.col("gap_days").cast("long"), "delivered_rows")

@@ -247,3 +247,8 @@ def approx_delivery_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate deciles of order totals."""
     return approx.approx_order_value_quantiles(core.order_values(spark, source_dir))
+
+
+def delivery_promise_gap_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered rows per state by whole days between promised and actual delivery."""
+    return analytics.delivery_promise_gap_by_state(read_input(spark, source_dir, "orders"), _locations(spark, source_dir))

@@ -12,7 +12,7 @@ REPORTS = [
     "approval_lag_stats", "payment_sequence_gaps", "order_value_histogram", "customer_key_collisions",
     "city_state_conflicts", "weekday_hour_orders", "revenue_rollup_state_city",
     "payment_type_monthly_pivot", "order_milestones", "mask_undelivered_times", "surrogate_ids",
-    "dimension_violations", "dimension_pii_check", "input_quality_report",
+    "dimension_violations", "dimension_pii_check", "input_quality_report", "delivery_promise_gap_by_state",
 ]
 
 
