@@ -252,3 +252,11 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 def delivery_promise_gap_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered rows per state by whole days between promised and actual delivery."""
     return analytics.delivery_promise_gap_by_state(read_input(spark, source_dir, "orders"), _locations(spark, source_dir))
+
+
+def payment_type_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid value per payment type within each value segment of the dimension."""
+    raw = read_inputs(spark, source_dir)
+    return analytics.payment_type_by_segment(
+        raw["orders"], raw["payments"], keep_first_person(raw["customers"]), core.customer_stats(spark, source_dir)
+    )

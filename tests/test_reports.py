@@ -1,6 +1,8 @@
 import pytest
 
-from shoplens.plans import reference_sql, reports
+from pyspark.sql import functions as F
+
+from shoplens.plans import core, reference_sql, reports
 from tests.oracle import assert_matches_sql
 
 REPORTS = [
@@ -13,6 +15,7 @@ REPORTS = [
     "city_state_conflicts", "weekday_hour_orders", "revenue_rollup_state_city",
     "payment_type_monthly_pivot", "order_milestones", "mask_undelivered_times", "surrogate_ids",
     "dimension_violations", "dimension_pii_check", "input_quality_report", "delivery_promise_gap_by_state",
+    "payment_type_by_segment",
 ]
 
 
@@ -26,3 +29,12 @@ def test_report_matches_sql(spark, medium_dir, name):
 def test_report_on_odd_rows(spark, odd_dir, name):
     df = getattr(reports, name)(spark, odd_dir)
     assert_matches_sql(df, reference_sql(name), odd_dir)
+
+
+def test_paid_value_per_segment_adds_up_to_dimension_revenue(spark, medium_dir):
+    paid = {r.customer_segment: r.v for r in reports.payment_type_by_segment(spark, medium_dir)
+            .groupBy("customer_segment").agg(F.sum("paid_value").alias("v")).collect()}
+    kept = {r.customer_segment: r.v for r in core.customer_dimension(spark, medium_dir)
+            .groupBy("customer_segment").agg(F.sum(F.col("total_revenue").cast("decimal(28,2)")).alias("v")).collect()}
+    for segment_name, value in paid.items():
+        assert value == kept[segment_name], (segment_name, value, kept[segment_name])
