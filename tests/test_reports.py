@@ -1,5 +1,4 @@
 import pytest
-
 from pyspark.sql import functions as F
 
 from shoplens.plans import core, reference_sql, reports
