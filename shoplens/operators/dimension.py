@@ -54,8 +54,15 @@ def finish_dimension(persons: DataFrame, parts: DataFrame, run_time) -> DataFram
     numerators and denominators. The segment uses the unrounded values.
     """
     joined = persons.join(parts, "customer_id", "left")
-    matched = F.col("total_orders").isNotNull()
-    out = joined.select(
+    out = joined.select(*dimension_values(F.col("total_orders").isNotNull()))
+    return audit_columns(out, run_time).select(*DIMENSION_COLUMNS)
+
+
+def dimension_values(matched: Column) -> list[Column]:
+    """The 11 published columns (all but the audit stamp) from a person's first record
+    joined to metric parts; ``matched`` tells whether the person has metric parts.
+    Rows without parts get zero metrics and the NO_ORDER segment."""
+    return [
         mask_id("customer_unique_id").alias("customer_key"),
         clean_city("customer_city").alias("customer_city"),
         clean_state("customer_state").alias("customer_state"),
@@ -70,8 +77,7 @@ def finish_dimension(persons: DataFrame, parts: DataFrame, run_time) -> DataFram
         F.col("first_order_date"),
         F.col("last_order_date"),
         F.when(matched, segment(F.col("total_orders"), F.col("revenue"))).otherwise(F.lit(NO_ORDER_SEGMENT)).alias("customer_segment"),
-    )
-    return audit_columns(out, run_time).select(*DIMENSION_COLUMNS)
+    ]
 
 
 def customer_dimension(

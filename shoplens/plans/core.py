@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.hashing import mask_id
-from shoplens.operators import cleaning, dimension, orders, reports
+from shoplens.operators import cleaning, dimension, history, orders, reports
 from shoplens.sources.tables import read_input, read_inputs
 
 DEFAULT_CUTOFF = "2018-01-01 00:00:00"
@@ -72,6 +72,13 @@ def dimension_as_of(
     return dimension.customer_dimension(raw["customers"], raw["orders"], raw["payments"], run_time=run_time, cutoff=cutoff)
 
 
+def dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each person's dimension row with valid-from and valid-to
+    times, for point-in-time joins against any moment of the order history."""
+    raw = read_inputs(spark, source_dir)
+    return history.dimension_history(raw["customers"], raw["orders"], raw["payments"])
+
+
 def segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons per value segment of the dimension."""
     return reports.segment_counts(customer_dimension(spark, source_dir))
