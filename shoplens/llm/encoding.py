@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-#: How byte-level tokenizers split a text before they merge bytes within each piece.
-BYTE_LEVEL_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Pieces whose ids one Python worker remembers (about 150 bytes each).
-REMEMBERED_PIECES = 500_000
+#: How byte-level tokenizers split a text before they merge bytes within each piece. The classes
+#: are letters, numbers and white space.
+PIECES = r"'(?:[stmd]|re|ve|ll)| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+ANY_PIECES = regex.compile(PIECES.format(L=r"\p{L}", N=r"\p{N}", S=r"\p{White_Space}")).findall
+#: The same for texts of the first 256 characters, which Python's own engine splits faster.
+LATIN_PIECES = re.compile(PIECES.format(L="A-Za-zªµºÀ-ÖØ-öø-ÿ", N="0-9²³¹¼-¾", S=r"\t-\r \x85\xa0")).findall
+#: Pieces whose ids one Python worker remembers (about 200 bytes each).
+REMEMBERED_PIECES = 1_200_000
 
 
 class TextEncoder:
@@ -29,7 +34,7 @@ class TextEncoder:
         plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         split = parts.get("pre_tokenizer") or {}
         by_piece = not parts.get("normalizer") and {k: split.get(k, True) for k in plain} == plain
-        self._pieces = regex.compile(BYTE_LEVEL_PIECES).findall if by_piece else None
+        self._by_piece = by_piece
         added = [token["content"] for token in parts.get("added_tokens") or []]
         self._special = regex.compile("|".join(map(regex.escape, added))).search if added else lambda text: None
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -41,10 +46,10 @@ class TextEncoder:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if self._pieces is None or self._special(text):
+        if not self._by_piece or self._special(text):
             return self._whole(text)
-        known, pieces = self._known, self._pieces(text)
-        if new := {piece for piece in pieces if piece not in known}:
+        known, pieces = self._known, (LATIN_PIECES if max(text) <= "ÿ" else ANY_PIECES)(text)
+        if new := set(pieces).difference(known):
             if len(known) > REMEMBERED_PIECES:
                 known.clear()
                 new = set(pieces)

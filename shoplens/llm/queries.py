@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.language import language_predictor, learn_languages
 from shoplens.llm.mixing import mix_sources
+from shoplens.llm.ngram_join import similar_documents
 from shoplens.llm.token_store import read_token_store, write_token_store
 from shoplens.llm.toxicity import learn_toxicity, toxicity_scorer
 from shoplens.llm.warc_archive import header_field, read_archive, write_archive
@@ -78,3 +79,8 @@ def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the mix takes, and the training time of its first copy."""
     mix = mix_sources(table(spark, sf_dir, "documents"), **MIX)
     return mix.withColumn("position", F.get("positions", F.lit(0))).drop("positions")
+
+
+def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return similar_documents(table(spark, sf_dir, "documents"))

@@ -7,10 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The filter has at most this many 64-bit blocks (2 MB), whatever the length of the list.
-FILTER_BLOCKS = 1 << 17
-#: Bits set in its block by each listed URL.
-BITS_PER_URL = 4
+from shoplens.llm.bloom import possible_members
 
 Rule = tuple[str, str, str]
 
@@ -40,25 +37,6 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return fits
 
 
-def _block(url: Column) -> Column:
-    return F.pmod(F.xxhash64(url), F.lit(FILTER_BLOCKS)).cast("int")
-
-
-def _mask(url: Column) -> Column:
-    """The bits of a URL within its block: six bits of a second hash choose each."""
-    bits = F.xxhash64(F.lit("bits"), url)
-    mask = F.lit(0).cast("long")
-    for k in range(BITS_PER_URL):
-        place = F.shiftrightunsigned(bits, 6 * k).bitwiseAND(F.lit(63)).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    return mask
-
-
-def blocked_bloom_filter(urls: Column, listed: DataFrame) -> DataFrame:
-    """The Bloom filter of the listed URLs: rows (block, bits), at most ``FILTER_BLOCKS``."""
-    return listed.filter(urls.isNotNull()).groupBy(_block(urls).alias("block")).agg(F.bit_or(_mask(urls)).alias("bits"))
-
-
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
     """``pages`` with the columns host, path, rule and verdict (``allow`` or ``block``).
 
@@ -77,10 +55,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule], url:
     parts = pages.select(*kept, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     ruled = parts.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
     ruled = ruled.withColumn("_url", F.when(F.col("_rule").isNull() & (F.col("host") != ""), F.concat("host", "path")))
-    blocks = F.broadcast(blocked_bloom_filter(F.col("canonical"), listed))
-    tested = ruled.join(blocks, _block(F.col("_url")) == F.col("block"), "left").withColumn(
-        "_possible", F.coalesce(F.col("bits").bitwiseAND(_mask(F.col("_url"))) == _mask(F.col("_url")), F.lit(False))
-    )
+    tested = possible_members(ruled, F.col("_url"), listed.select("canonical"), "_possible")
     names = [F.col(f"`{name}`") for name in ruled.columns]
     exact = listed.select(F.col("canonical").alias("_url")).distinct().withColumn("_listed", F.lit(True))
     possible = tested.filter("_possible").select(*names).join(exact, "_url", "left")

@@ -13,6 +13,7 @@ import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 #: Equal payloads from this many bytes on are written as revisits of one response.
 REVISIT_BYTES = 1000
@@ -25,13 +26,13 @@ class WarcArchive:
     payloads: str
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def compressed(payloads: pd.Series) -> pd.Series:
     pack = zstandard.ZstdCompressor(level=3, write_content_size=True)
     return payloads.map(pack.compress)
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def decompressed(payloads: pd.Series) -> pd.Series:
     return payloads.map(zstandard.ZstdDecompressor().decompress)
 
