@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.embedding_join import similar_vectors
 from shoplens.llm.language import language_predictor, learn_languages
 from shoplens.llm.mixing import mix_sources
 from shoplens.llm.ngram_join import similar_documents
@@ -84,3 +85,8 @@ def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return similar_documents(table(spark, sf_dir, "documents"))
+
+
+def embedding_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The links and groups of near copies among all embeddings of equal labels."""
+    return similar_vectors(table(spark, sf_dir, "embeddings"), threshold=0.93)
