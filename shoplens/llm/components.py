@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import staged
+from shoplens.llm.storage import Workspace, staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,20 +19,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     goes each round, whatever the shape of the graph, so the rounds grow with the logarithm of
     the longest chain. Direction, repeats, loops and nulls in ``edges`` do not matter.
     """
+    with Workspace(edges.sparkSession, "contraction") as work:
+        return staged(_contracted(edges, work), "components")
+
+
+def _contracted(edges: DataFrame, work: Workspace) -> DataFrame:
     left = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).filter("a <> b")
-    left = staged(left.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
+    left = work.stage(left.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     merges: list[DataFrame] = []
     while not left.isEmpty():
         order = F.struct(F.xxhash64(F.lit(len(merges)), "to").alias("draw"), F.col("to").alias("to"))
         ends = left.select(F.col("a").alias("node"), F.col("b").alias("to")).union(left.select("b", "a"))
         first = ends.groupBy("node").agg(F.min(order).alias("near"))
         own = F.struct(F.xxhash64(F.lit(len(merges)), "node").alias("draw"), F.col("node").alias("to"))
-        merge = staged(first.select("node", F.least("near", own)["to"].alias("into")), "merges")
+        merge = work.stage(first.select("node", F.least("near", own)["to"].alias("into")))
         merges.append(merge)
         for end in ("a", "b"):
             left = left.join(merge.select(F.col("node").alias(end), "into"), end).drop(end).withColumnRenamed("into", end)
         left = left.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        left = staged(left.distinct(), "edges")
+        left = work.stage(left.distinct())
     if not merges:
         return left.select(F.col("a").alias("node"), F.col("b").alias("component"))
 

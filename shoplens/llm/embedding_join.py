@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.storage import staged
+from shoplens.llm.storage import Workspace, staged
 
 #: Share of pairs just at the threshold that no band may bring together. Closer pairs are missed
 #: far more rarely.
@@ -61,6 +61,11 @@ def similar_vectors(vectors: DataFrame, threshold: float, key: str = "vec_id", v
     links with nothing if its label is null or its vector is null, empty, zero or holds null or
     non-finite components. Vectors of different lengths never link. Repeated rows link with each other.
     """
+    with Workspace(vectors.sparkSession, "vectors") as work:
+        return staged(_linked(vectors, threshold, key, vector, label, work), "vector-groups")
+
+
+def _linked(vectors: DataFrame, threshold: float, key: str, vector: str, label: str, work: Workspace) -> DataFrame:
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     usable = F.col("id").isNotNull() & F.col("label").isNotNull() & F.coalesce(finite, F.lit(False))
@@ -70,7 +75,7 @@ def similar_vectors(vectors: DataFrame, threshold: float, key: str = "vec_id", v
     same = known.groupBy("code1", "code2").agg(
         F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector")
     )
-    same = staged(same, "distinct-vectors")
+    same = work.stage(same)
     width, bands = band_plan(same.count(), threshold)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,7 +121,7 @@ def similar_vectors(vectors: DataFrame, threshold: float, key: str = "vec_id", v
             yield from _close_pairs(part, threshold)
 
     ordered = spread.repartition("bucket").sortWithinPartitions("bucket")
-    links = staged(ordered.mapInPandas(link, "a long, b long, copies_a long, copies_b long"), "vector-links")
+    links = work.stage(ordered.mapInPandas(link, "a long, b long, copies_a long, copies_b long"))
 
     others = links.select(F.col("a").alias("rep"), F.col("copies_b").alias("n")).union(links.select("b", "copies_a"))
     counts = others.groupBy("rep").agg(F.sum("n").alias("others"))

@@ -28,14 +28,16 @@ class TextEncoder:
     string of a special token, go through the library whole.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, ordinary: bool = False):
+        """With ``ordinary``, a special token's string in a text is text like any other."""
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = ordinary
         parts = json.loads(definition)
         plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         split = parts.get("pre_tokenizer") or {}
         by_piece = not parts.get("normalizer") and {k: split.get(k, True) for k in plain} == plain
         self._by_piece = by_piece
-        added = [token["content"] for token in parts.get("added_tokens") or []]
+        added = [token["content"] for token in parts.get("added_tokens") or [] if not (ordinary and token["special"])]
         self._special = regex.compile("|".join(map(regex.escape, added))).search if added else lambda text: None
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._known: dict[str, bytes] = {}
@@ -60,6 +62,6 @@ class TextEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def text_encoder(definition: str) -> TextEncoder:
+def text_encoder(definition: str, ordinary: bool = False) -> TextEncoder:
     """One encoder per Python worker and tokenizer definition (the JSON text of its file)."""
-    return TextEncoder(definition)
+    return TextEncoder(definition, ordinary)

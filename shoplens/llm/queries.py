@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.decontamination import find_items
 from shoplens.llm.embedding_join import similar_vectors
 from shoplens.llm.language import language_predictor, learn_languages
 from shoplens.llm.mixing import mix_sources
@@ -37,15 +38,20 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % HOLD_OUT == 0, F.lit(False))
 
 
-def document_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's place, length and checksum in the token files written from all documents."""
-    docs = table(spark, sf_dir, "documents")
-    store = write_token_store(docs, scratch_path(spark, "token-ids"), tokenizer_file(), END_OF_DOCUMENT)
+def stored_token_ids(docs: DataFrame, path: str) -> DataFrame:
+    """Write the documents' token ids to ``path`` and read back each one's place, length and checksum."""
+    spark = docs.sparkSession
+    store = write_token_store(docs, path, tokenizer_file(), END_OF_DOCUMENT)
     found = read_token_store(spark, store, docs.select("doc_id"))
     n_tokens = (F.octet_length("ids") / 4).cast("long")
     return found.select(F.col("key").alias("doc_id"), "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def document_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's place, length and checksum in the token files written from all documents."""
+    return stored_token_ids(table(spark, sf_dir, "documents"), scratch_path(spark, "token-ids"))
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The predicted language of each document, learned from the others' texts."""
     docs = table(spark, sf_dir, "documents")
@@ -90,3 +96,8 @@ def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The links and groups of near copies among all embeddings of equal labels."""
     return similar_vectors(table(spark, sf_dir, "embeddings"), threshold=0.93)
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, with the item and the number of changed words."""
+    return find_items(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.session import scratch_path
 
@@ -16,11 +16,37 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: a lost executor costs a re-read, not a re-run, and several
     readers share one computation.
     """
-    path = scratch_path(df.sparkSession, name)
+    return _stage(df, scratch_path(df.sparkSession, name))
+
+
+def _stage(df: DataFrame, path: str) -> DataFrame:
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Workspace:
+    """Staged tables that are deleted when the ``with`` block ends.
+
+    Results that outlive the block are staged with ``staged`` before it ends.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
+        self._path = scratch_path(spark, name)
+        self._tables = 0
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        self._tables += 1
+        return _stage(df, f"{self._path}/{self._tables}")
+
+    def __exit__(self, *error: object) -> None:
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder's URI and the folder's path on it; works inside tasks."""
     if re.match(r"file:/(?!/)", uri):

@@ -14,6 +14,8 @@ STEM_BYTES = 5
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_PUNCTUATION = _SPACE.copy()
+_PUNCTUATION[[b for b in range(128) if not chr(b).isalnum()]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _BYTE_CODES = np.random.default_rng(1).integers(1 << 62, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -55,10 +57,13 @@ def chunks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
         yield part
 
 
-def words(texts: list[bytes]) -> Words:
-    """The words ``[^\\x20\\x09-\\x0D]+`` of each text, A-Z lower-cased."""
+def words(texts: list[bytes], cut_punctuation: bool = False) -> Words:
+    """The words ``[^\\x20\\x09-\\x0D]+`` of each text, A-Z lower-cased.
+
+    With ``cut_punctuation``, any ASCII character but letters and digits parts words too.
+    """
     data = _LOWER[np.frombuffer(b"\n".join([*texts, b""]), np.uint8)]
-    inner = ~_SPACE[data]
+    inner = ~(_PUNCTUATION if cut_punctuation else _SPACE)[data]
     edges = np.flatnonzero(np.diff(np.concatenate([[False], inner]).view(np.int8)))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
@@ -72,6 +77,14 @@ def words(texts: list[bytes]) -> Words:
     return Words(len(texts), np.searchsorted(bounds, starts, "right"), hashes, stems)
 
 
+def window_codes(found: Words, n: int) -> np.ndarray:
+    """A hash of the n words from each word on; right only where the text still has n words."""
+    codes = np.zeros(len(found.hashes), np.uint64)
+    for k, factor in enumerate(_powers(n + 1)[1:]):
+        codes[: max(0, len(codes) - k)] += found.hashes[k:] * factor
+    return scatter(codes)
+
+
 def shingles(found: Words, n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-word shingles: which text each is of and its hash, ascending by both.
 
@@ -80,11 +93,8 @@ def shingles(found: Words, n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarr
     counts = np.bincount(found.of, minlength=found.texts)
     firsts = np.cumsum(counts) - counts
     size = len(found.hashes)
-    codes = np.zeros(size, np.uint64)
-    for k, factor in enumerate(_powers(n + 1)[1:]):
-        codes[: size - k] += found.hashes[k:] * factor if k < size else np.uint64(0)
     whole = np.arange(size) + n <= (firsts + counts)[found.of]
-    of, hashes = found.of[whole], scatter(codes[whole])
+    of, hashes = found.of[whole], window_codes(found, n)[whole]
     short = np.flatnonzero((counts > 0) & (counts < n))
     if len(short):
         factors = _powers(n + 1)[1:]
