@@ -9,9 +9,10 @@ refresh runs in four steps:
    staged files are never read by a later run);
 2. the staged rows are checked against the target definition; rows that break a
    rule go to ``dim_customers_rejects`` with the rule;
-3. the fitting rows replace the table's content with ``INSERT OVERWRITE``, reading
-   only the validated staged files, so no row can fail the definition mid-write;
-4. the staged folder of this run is removed.
+3. the fitting rows are written to a new folder of their own, and the table is then
+   switched to it, so a reader or a failed write never meets a half-written table;
+4. the staged folder of this run is removed, and the rows' former folder if this
+   process made it. Folders that other runs made are left to the warehouse's upkeep.
 
 Parquet tables have no row-level update. The merge therefore recomputes the rows of
 the persons a batch touches, combines them with the untouched rows and replaces the
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -55,41 +57,63 @@ def _fs_path(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _default_location(spark: SparkSession, table: str) -> str:
-    database = spark.catalog.currentDatabase()
-    base = spark.catalog.getDatabase(database).locationUri.rstrip("/")
-    return f"{base}/{table.split('.')[-1].lower()}"
+#: Version folders that this process made and may delete again.
+_OWN_VERSIONS: set[str] = set()
 
 
-def create_dimension_table(spark: SparkSession, table: str = DIM_TABLE) -> None:
-    """Create the target with the 13-column definition unless it exists; an existing
-    table keeps its definition.
+def _new_version(spark: SparkSession, table: str) -> str:
+    """A new, empty folder for one version of ``table``'s rows, under the table's own database."""
+    *database, name = table.replace("`", "").split(".")
+    location = spark.catalog.getDatabase(".".join(database) or spark.catalog.currentDatabase()).locationUri
+    path = f"{location.rstrip('/')}/{name.lower()}-{uuid.uuid4().hex}"
+    hadoop_path, fs = _fs_path(spark, path)
+    fs.mkdirs(hadoop_path)
+    _OWN_VERSIONS.add(path)
+    return path
 
-    When the catalog has lost the table but its folder is still there (a catalog that
-    lives with the session, after a stopped run), the folder is taken over as the
-    table's location rather than failing; a full refresh then replaces its files.
-    """
-    if spark.catalog.tableExists(table):
-        return
-    location = _default_location(spark, table)
-    hadoop_path, fs = _fs_path(spark, location)
-    where = f" LOCATION '{location}'" if fs.exists(hadoop_path) else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({DIMENSION_DDL}) USING parquet{where}")
+
+def _location(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"]
+
+
+def _switch(spark: SparkSession, table: str, path: str) -> None:
+    """Let ``table`` read ``path``, then delete the folder it read before if this process made it."""
+    before = _location(spark, table)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+    for own in [own for own in _OWN_VERSIONS if own.split(":")[-1] == before.split(":")[-1]]:
+        drop_staged(spark, own)
+        _OWN_VERSIONS.remove(own)
+
+
+def create_dimension_table(spark: SparkSession, table: str = DIM_TABLE) -> None:
+    """Create the target with the 13-column definition, in a new folder, unless it
+    exists; an existing table keeps its definition. Folders left by a catalog that
+    has lost the table are not touched."""
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({DIMENSION_DDL}) USING parquet LOCATION '{_new_version(spark, table)}'")
 
 
-def replace_table(spark: SparkSession, df: DataFrame, table: str) -> None:
+def replace_table(spark: SparkSession, df: DataFrame, table: str) -> int:
     """Replace the rows of ``table`` with ``df``, creating the table from ``df``'s
-    schema when absent. A folder left at the table's default location by a stopped
-    run is taken over, not an error."""
-    if spark.catalog.tableExists(table):
-        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-        return
-    writer = df.write.mode("overwrite").format("parquet")
-    location = _default_location(spark, table)
-    hadoop_path, fs = _fs_path(spark, location)
-    if fs.exists(hadoop_path):
-        writer = writer.option("path", location)
-    writer.saveAsTable(table)
+    schema when absent. Returns the rows written.
+
+    The rows are written to a new folder first. If that fails, the table still has its old rows.
+    Text lengths are not checked here; ``df`` must fit the table's definition.
+    """
+    exists = spark.catalog.tableExists(table)
+    if exists:
+        aligned = _by_table_names(spark, df, table)
+        df = aligned.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in spark.table(table).schema])
+    path = _new_version(spark, table)
+    counted = Observation(f"rows_written_{uuid.uuid4().hex}")
+    df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    if exists:
+        _switch(spark, table, path)
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet", schema=df.schema)
+    return int(counted.get["rows"])
 
 
 def truncate_table(spark: SparkSession, table: str = DIM_TABLE) -> bool:
@@ -97,7 +121,7 @@ def truncate_table(spark: SparkSession, table: str = DIM_TABLE) -> bool:
     is not an error. Returns whether the table existed."""
     if not spark.catalog.tableExists(table):
         return False
-    spark.sql(f"TRUNCATE TABLE {table}")
+    _switch(spark, table, _new_version(spark, table))
     return True
 
 
@@ -118,21 +142,15 @@ def _by_table_names(spark: SparkSession, df: DataFrame, table: str) -> DataFrame
     return df.select(*[F.col(f"`{given[c.lower()]}`").alias(c) for c in target])
 
 
-def _insert(spark: SparkSession, df: DataFrame, table: str, overwrite: bool) -> int:
-    """Write ``df`` into ``table`` and return the rows written, counted while writing."""
-    counted = Observation(f"rows_written_{table}")
-    aligned = _by_table_names(spark, df, table).observe(counted, F.count(F.lit(1)).alias("rows"))
-    aligned.write.insertInto(table, overwrite=overwrite)
-    return int(counted.get["rows"])
-
-
 def bulk_append(spark: SparkSession, df: DataFrame, table: str = DIM_TABLE) -> int:
     """Append ``df`` to an existing table, matching column names without regard to
     case. Returns the rows written; any failure (unknown column, a value that breaks
     the definition, a storage error) raises."""
     if not spark.catalog.tableExists(table):
         raise ValueError(f"table {table} does not exist")
-    written = _insert(spark, df, table, overwrite=False)
+    counted = Observation(f"rows_written_{uuid.uuid4().hex}")
+    _by_table_names(spark, df, table).observe(counted, F.count(F.lit(1)).alias("rows")).write.insertInto(table)
+    written = int(counted.get["rows"])
     log.info("appended %d rows to %s", written, table)
     return written
 
@@ -170,11 +188,9 @@ def _load_validated(spark: SparkSession, rows: DataFrame, table: str, rejects_ta
         rejects = staged.where(F.size(VIOLATIONS) > 0).select(
             *DIMENSION_COLUMNS, F.explode(VIOLATIONS).alias("_v")
         ).select(*DIMENSION_COLUMNS, "_v.rule", "_v.value_length")
-        counted = Observation(f"rows_rejected_{rejects_table}")
-        replace_table(spark, rejects.observe(counted, F.count(F.lit(1)).alias("rows")), rejects_table)
-        rejected = int(counted.get["rows"])
+        rejected = replace_table(spark, rejects, rejects_table)
         fitting = staged.where(F.size(VIOLATIONS) == 0).select(*DIMENSION_COLUMNS)
-        written = _insert(spark, fitting, table, overwrite=True)
+        written = replace_table(spark, fitting, table)
     finally:
         drop_staged(spark, path)
     return written, rejected
@@ -190,8 +206,7 @@ def full_refresh_load(
 
     Creates the table when absent. Rows are validated on a staged copy before the
     target is touched; the rows that break the definition are written to
-    ``rejects_table``. A failure while staging or validating leaves the target as it
-    was. Returns the rows written and rejected.
+    ``rejects_table``. Any failure leaves the target as it was. Returns the rows written and rejected.
     """
     create_dimension_table(spark, table)
     written, rejected = _load_validated(spark, dimension, table, rejects_table, f"{table}-staged")

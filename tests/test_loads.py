@@ -117,6 +117,36 @@ def test_restart_after_a_stop_needs_no_clean_up(spark, small_dir):
     assert same_rows(spark.table(DIM_TABLE), expected_rows(spark, small_dir))
 
 
+def test_a_failed_write_leaves_the_old_rows(spark, small_dir):
+    fresh_table(spark)
+    rows = expected_rows(spark, small_dir).limit(5)
+    catalog.replace_table(spark, rows, DIM_TABLE)
+    broken = rows.withColumn("customer_city", F.raise_error(F.lit("made up for this test")).cast("string"))
+    with pytest.raises(Exception, match="made up for this test"):
+        catalog.replace_table(spark, broken, DIM_TABLE)
+    assert spark.table(DIM_TABLE).count() == 5
+
+
+def test_databases_do_not_share_rows(spark, small_dir):
+    fresh_table(spark)
+    rows = expected_rows(spark, small_dir)
+    catalog.bulk_append(spark, rows)
+    spark.sql("CREATE DATABASE IF NOT EXISTS other")
+    catalog.full_refresh_load(spark, rows.limit(3), f"other.{DIM_TABLE}", "other.rejects")
+    assert spark.table(f"other.{DIM_TABLE}").count() == 3
+    assert spark.table(DIM_TABLE).count() == rows.count()
+    spark.sql("DROP DATABASE other CASCADE")
+
+
+def test_a_used_warehouse_serves_a_catalog_that_lost_the_table(spark, small_dir):
+    rows = expected_rows(spark, small_dir)
+    for _ in range(2):
+        fresh_table(spark)
+        catalog.full_refresh_load(spark, rows)
+        assert catalog.truncate_table(spark) is True
+        assert catalog.bulk_append(spark, rows) == rows.count()
+
+
 def test_jdbc_round_trip(spark, small_dir):
     url = f"jdbc:derby:memory:{os.path.basename(tempfile.mkdtemp())};create=true"
     options = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
