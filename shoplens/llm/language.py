@@ -103,6 +103,8 @@ class LanguageModel:
     @staticmethod
     def _winners(margin: np.ndarray, names: list[str], duels: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
         """Who wins most duels; between equals, the clearest wins decide."""
+        if not names:
+            return np.full(len(margin), -1), np.zeros(len(margin))
         chances = np.zeros((len(margin), len(names)))
         wins = np.zeros_like(chances)
         for a, b, column in duels:
@@ -110,7 +112,7 @@ class LanguageModel:
             for side, won in ((a, chance), (b, 1 - chance)):
                 chances[:, side] += won
                 wins[:, side] += won > 0.5
-        winner = np.argmax(wins + chances / (len(names) + 1), axis=1) if len(names) else np.zeros(len(margin), int)
+        winner = np.argmax(wins + chances / (len(names) + 1), axis=1)
         mean = chances / max(1, len(names) - 1) if len(names) > 1 else np.ones_like(chances)
         return winner, mean[np.arange(len(margin)), winner]
 
