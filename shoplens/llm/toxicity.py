@@ -7,9 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.storage import Workspace
 from shoplens.llm.words import chunks, words
 
 #: Terms are hashed to this many buckets.
@@ -68,29 +70,29 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(np.concatenate(logits), -30, 30)))
 
 
-def fit_machine(of: np.ndarray, bucket: np.ndarray, rate: np.ndarray, toxic: np.ndarray) -> FactorizationMachine:
-    """Fit to examples given as (example, bucket, rate) triples; ``toxic`` holds 0 or 1 per example.
+def telling_terms(counts: pd.DataFrame, classes: np.ndarray) -> np.ndarray:
+    """The buckets that tell the classes apart best, from the examples of each class that have them (columns clean and toxic)."""
+    hits = counts["clean"] + counts["toxic"]
+    pooled = hits / classes.sum()
+    difference = (counts["toxic"] / classes[1] - counts["clean"] / classes[0]).abs() / np.sqrt(np.maximum(pooled * (1 - pooled), 1e-9))
+    ranked = counts.assign(difference=difference)[difference > 0].sort_values(["difference", "bucket"], ascending=[False, True])
+    return ranked["bucket"].to_numpy(np.int64)[:USED_TERMS]
+
+
+def fit_machine(used: np.ndarray, of: np.ndarray, bucket: np.ndarray, rate: np.ndarray, toxic: np.ndarray) -> FactorizationMachine:
+    """Fit weights for the buckets in ``used`` to (example, bucket, rate) triples; ``toxic`` holds 0 or 1 per example.
 
     With examples of one class only, or none, every score is that class's (none: 0).
     """
-    place = np.full(TERM_BUCKETS, 0, np.int32)
+    place = np.full(TERM_BUCKETS, len(used), np.int32)
+    place[used] = np.arange(len(used))
     nothing = np.zeros(1, np.float32), np.zeros((1, FACTORS), np.float32)
     classes = np.bincount(toxic, minlength=2).astype(float)
     if not classes.all():
-        return FactorizationMachine(place, 20.0 if classes[1] else -20.0, *nothing)
-    hits = [np.bincount(bucket[toxic[of] == label], minlength=TERM_BUCKETS) for label in (0, 1)]
-    shares = hits[0] / classes[0], hits[1] / classes[1]
-    pooled = (hits[0] + hits[1]) / classes.sum()
-    difference = np.abs(shares[1] - shares[0]) / np.sqrt(np.maximum(pooled * (1 - pooled), 1e-9))
-    difference[hits[0] + hits[1] < LEAST_EXAMPLES] = 0
-    used = np.argsort(-difference, kind="stable")[:USED_TERMS]
-    used = used[difference[used] > 0]
-    place[:] = len(used)
-    place[used] = np.arange(len(used))
+        return FactorizationMachine(np.zeros(TERM_BUCKETS, np.int32), 20.0 if classes[1] else -20.0, *nothing)
 
-    kept = place[bucket] < len(used)
     x = np.zeros((len(toxic), len(used)), np.float32)
-    x[of[kept], place[bucket[kept]]] = rate[kept]
+    x[of, place[bucket]] = rate
     weight = (len(toxic) / 2 / classes[toxic] / len(toxic)).astype(np.float32)
     draw = np.random.default_rng(7)
     params = [np.zeros(1, np.float32), np.zeros(len(used), np.float32), draw.normal(0, 0.02, (len(used), FACTORS)).astype(np.float32)]
@@ -119,27 +121,37 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
     ``labels`` has ``key`` and ``toxic`` (0 or 1; other values and null keys are ignored). Of each
     class, ``EXAMPLES_PER_CLASS`` documents at most are used, drawn by a hash of the key. That
-    bound is what lets the examples go to every task and the fit run on the driver.
+    bound is what lets the examples go to every task. The driver gets only the terms that the machine uses.
     """
     clean = labels.select(F.col(key).alias("_key"), F.col("toxic").cast("int").alias("_toxic")).filter("_key IS NOT NULL")
     drawn = [clean.filter(F.col("_toxic") == k).orderBy(F.xxhash64("_key"), "_key").limit(EXAMPLES_PER_CLASS) for k in (0, 1)]
     examples = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(F.broadcast(drawn[0].union(drawn[1])), "_key")
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        nth = TaskContext.get().partitionId() << 33
         for batch in batches:
             at = 0
             for n, of, bucket, rate in term_rates(batch["text"]):
                 cuts = np.searchsorted(of, np.arange(1, n))
                 rows = {"bucket": np.split(bucket.astype(np.int32), cuts), "rate": np.split(rate, cuts)}
-                yield pd.DataFrame({"key": batch["_key"].to_numpy()[at : at + n], "toxic": batch["_toxic"].to_numpy()[at : at + n], **rows})
-                at += n
+                keys = batch["_key"].to_numpy()[at : at + n]
+                yield pd.DataFrame({"example": np.arange(nth, nth + n), "key": keys, "toxic": batch["_toxic"].to_numpy()[at : at + n], **rows})
+                at, nth = at + n, nth + n
 
     key_type = docs.schema[key].dataType.simpleString()
-    found = examples.mapInPandas(features, f"key {key_type}, toxic int, bucket array<int>, rate array<float>").toPandas()
-    found = found.sort_values(["key", "toxic"], kind="stable", ignore_index=True)
-    of = np.repeat(np.arange(len(found)), found["bucket"].map(len).to_numpy(np.int64))
-    joined = [np.concatenate([np.zeros(0, kind), *found[name]]).astype(kind) for name, kind in (("bucket", np.int32), ("rate", np.float32))]
-    return fit_machine(of, *joined, found["toxic"].to_numpy(np.int64))
+    with Workspace(docs.sparkSession, "toxicity-examples") as work:
+        found = work.stage(examples.mapInPandas(features, f"example long, key {key_type}, toxic int, bucket array<int>, rate array<float>"))
+        known = found.select("example", "key", "toxic").toPandas().sort_values(["key", "toxic", "example"], ignore_index=True)
+        toxic = known["toxic"].to_numpy(np.int64)
+        terms = found.select("example", "toxic", F.inline(F.arrays_zip("bucket", "rate")))
+        counts = terms.groupBy("bucket").agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic"))
+        used = np.zeros(0, np.int64)
+        if len(set(toxic)) == 2:
+            used = telling_terms(counts.filter(F.col("clean") + F.col("toxic") >= LEAST_EXAMPLES).toPandas(), np.bincount(toxic))
+        chosen = docs.sparkSession.createDataFrame([(int(bucket),) for bucket in used], "bucket int")
+        triples = terms.drop("toxic").join(F.broadcast(chosen), "bucket").toPandas()
+    of = pd.Series(known.index, known["example"])[triples["example"]].to_numpy(np.int64)
+    return fit_machine(used, of, triples["bucket"].to_numpy(np.int64), triples["rate"].to_numpy(np.float32), toxic)
 
 
 def toxicity_scorer(spark: SparkSession, machine: FactorizationMachine) -> Callable[[Column | str], Column]:
