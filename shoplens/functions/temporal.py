@@ -29,6 +29,13 @@ def wall_clock_micros(c: Column | str) -> Column:
     return day_micros + clock + seconds
 
 
+def from_wall_clock_micros(micros: Column) -> Column:
+    """The zone-less timestamp that ``wall_clock_micros`` turns into ``micros``."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return epoch + F.make_dt_interval(secs=seconds)
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Exact microseconds from ``start`` to ``end`` (zone-less timestamps)."""
     return wall_clock_micros(end) - wall_clock_micros(start)
@@ -56,7 +63,7 @@ def timestamp_iso(c: Column | str) -> Column:
 
 
 # A calendar-valid date, optionally followed by 'T' or one space and a time.
-_DATE_TEXT = r"^(\d{4}-\d{2}-\d{2})([T ](\d{2}):(\d{2}):(\d{2}))?$"
+_DATE_TEXT = r"^(\d{4}-\d{2}-\d{2})([T ](\d{2}):(\d{2}):(\d{2}))?\z"
 
 
 def valid_date_prefix(c: Column | str) -> Column:
@@ -73,19 +80,15 @@ def valid_date_prefix(c: Column | str) -> Column:
     return F.when(matches & time_ok, day)
 
 
+_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?\z"
+
+
 def parse_timestamp_text(c: Column | str, column_name: str) -> Column:
     """Parse ``YYYY-MM-DD[T| ]HH:MM:SS[.ffffff]`` or a bare date into a zone-less
     timestamp; null stays null and any other text fails the query, naming the value."""
     col = _col(c)
-    parsed = F.coalesce(
-        F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ss")),
-        F.try_to_timestamp(col, F.lit("yyyy-MM-dd HH:mm:ss")),
-        F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")),
-        F.try_to_timestamp(col, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")),
-        F.try_to_timestamp(col, F.lit("yyyy-MM-dd")),
-    )
-    ntz = F.to_timestamp_ntz(F.date_format(parsed, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    parsed = F.when(col.rlike(_TIMESTAMP_TEXT), col.try_cast("timestamp_ntz"))
     return F.when(col.isNull(), F.lit(None).cast("timestamp_ntz")).when(
         parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"unparseable timestamp in {column_name}: "), col)).cast("timestamp_ntz"),
-    ).otherwise(ntz)
+    ).otherwise(parsed)

@@ -6,13 +6,14 @@ of its account. Structured Streaming's aggregations cannot take back what they
 emitted, so these views are maintained by recomputing the keys a micro-batch
 touches:
 
-1. every micro-batch of raw rows is appended to a history store, one partition per
-   batch id, written with dynamic partition overwrite, so a batch replayed after a
-   failure replaces its own partition and is never counted twice;
+1. every micro-batch of raw rows is appended to a history store, one folder per
+   batch id, so a batch replayed after a failure replaces its own folder and is never
+   counted twice. A batch without rows leaves a file that holds only the columns, so a
+   store can be read before an input's first row arrives;
 2. the view's ``update`` function finds the keys the new rows touch and recomputes
    their rows from the history with the same batch operators as the full job, so
    the result is exact, whatever the order or size of the batches;
-3. the recomputed rows go to a changelog, again one partition per batch id; the
+3. the recomputed rows go to a changelog, again one folder per batch id; the
    view is the latest row of each key.
 
 Progress is kept by the stream's checkpoint; the history and the changelog live in
@@ -49,29 +50,16 @@ class Batch:
     history: dict[str, DataFrame]
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
-
-
-def _read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema.add(BATCH, "long"))
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's rows to its own folder in the store ``path``."""
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
 
-def latest(spark: SparkSession, store: str, keys: list[str], schema: StructType | None = None) -> DataFrame:
+def latest(spark: SparkSession, store: str, keys: list[str]) -> DataFrame:
     """The view: the most recent changelog row of each key."""
     path = f"{store}/changes"
     if not path_exists(spark, path):
-        if schema is None:
-            raise ValueError(f"no changes written under {store}")
-        return spark.createDataFrame([], schema)
+        raise ValueError(f"no changes written under {store}")
     changes = spark.read.parquet(path)
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
     return changes.withColumn("_latest", F.row_number().over(w)).where(F.col("_latest") == 1).drop("_latest", BATCH)
@@ -103,21 +91,20 @@ def start_incremental(
     """Start maintaining a view under ``store`` from ``streams`` (input name ->
     streaming DataFrame). ``update`` returns the recomputed rows of the touched keys,
     or None when it writes its result itself."""
-    schemas = {name: StructType(df.schema.fields) for name, df in streams.items()}
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         batch_df.persist()
         try:
             for name in streams:
                 part = batch_df.where(F.col(SOURCE) == name).select(f"{name}.*")
-                _write_partition(part, f"{store}/history/{name}", batch_id)
+                write_batch(part, f"{store}/history/{name}", batch_id)
         finally:
             batch_df.unpersist()
-        history = {name: _read_store(spark, f"{store}/history/{name}", schemas[name]) for name in streams}
+        history = {name: spark.read.parquet(f"{store}/history/{name}") for name in streams}
         new = {name: h.where(F.col(BATCH) == batch_id) for name, h in history.items()}
         rows = update(Batch(spark, batch_id, new, history))
         if rows is not None:
-            _write_partition(rows, f"{store}/changes", batch_id)
+            write_batch(rows, f"{store}/changes", batch_id)
 
     writer = _tagged_union(streams).writeStream.foreachBatch(handle).option(
         "checkpointLocation", f"{store}/checkpoint"

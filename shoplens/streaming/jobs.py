@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.config import DELIVERED_STATUS, DIM_TABLE, SEGMENTS
+from shoplens.functions.temporal import from_wall_clock_micros, wall_clock_micros
 from shoplens.operators.analytics import daily_revenue
 from shoplens.operators.dimension import dimension_for_accounts, utc_now_text
 from shoplens.operators.orders import customer_stats, delivered_orders, order_values
-from shoplens.schemas import ORDERS
+from shoplens.schemas import DIMENSION_COLUMNS, ORDERS
 from shoplens.session import path_exists, scratch_path
 from shoplens.sinks import catalog
+from shoplens.sinks.catalog import plain_dimension
 from shoplens.sources.tables import ORDER_COLUMN
-from shoplens.streaming.incremental import BATCH, Batch, latest, run_to_end, start_incremental
+from shoplens.streaming.incremental import BATCH, Batch, latest, run_to_end, start_incremental, write_batch
 from shoplens.streaming.sources import FILE_COLUMN, ROW_COLUMN, stream_input
 
 ORDER_COLUMNS = [f.name for f in ORDERS.fields]
@@ -144,9 +146,23 @@ def _touched_persons(b: Batch) -> DataFrame:
     )
 
 
+def keep_load_times(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """``rows`` with the load time that ``table`` has for an equal row, so the time tells
+    when a row last changed."""
+    values = [c for c in DIMENSION_COLUMNS if c != "etl_loaded_at"]
+    # Casts drop the length limits that the table's columns carry.
+    stored = plain_dimension(table)
+    before = stored.select(F.col("customer_key"), F.struct(*values).alias("_before"), F.col("etl_loaded_at").alias("_loaded"))
+    unchanged = F.struct(*values).eqNullSafe(F.col("_before"))
+    return rows.join(before, "customer_key", "left").select(
+        *values, F.when(unchanged, F.col("_loaded")).otherwise(F.col("etl_loaded_at")).alias("etl_loaded_at")
+    )
+
+
 def _dimension_update(table: str):
     def update(b: Batch) -> None:
-        staged, path = catalog.stage(b.spark, _touched_persons(b), f"{table}-stream-batch")
+        touched = keep_load_times(_touched_persons(b), b.spark.table(table))
+        staged, path = catalog.stage(b.spark, touched, f"{table}-stream-batch")
         try:
             catalog.upsert_dimension(b.spark, staged, table)
         finally:
@@ -192,9 +208,7 @@ def streaming_segment_counts(
 
     def update(b: Batch) -> DataFrame:
         persons = _touched_persons(b).select("customer_key", "customer_segment")
-        persons.withColumn(BATCH, F.lit(b.batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(BATCH).parquet(persons_path)
+        write_batch(persons, persons_path, b.batch_id)
         w = Window.partitionBy("customer_key").orderBy(F.col(BATCH).desc())
         current = (
             b.spark.read.parquet(persons_path)
@@ -225,7 +239,9 @@ def streaming_late_orders_watermark(
     input ends are not written."""
     store = _store(spark, store, "stream-hourly")
     orders = stream_input(spark, source_dir, "orders", max_files_per_trigger)
-    event_time = F.col("order_purchase_timestamp").cast("timestamp")
+    # Watermarks need a zoned time. Counting from the epoch as if the clock ran on UTC keeps
+    # every hour apart, whatever the session's zone does at a clock change.
+    event_time = F.timestamp_micros(wall_clock_micros("order_purchase_timestamp"))
     hourly = (
         orders.where(F.col("order_status") == DELIVERED_STATUS)
         .withColumn("event_time", event_time)
@@ -233,8 +249,8 @@ def streaming_late_orders_watermark(
         .groupBy(F.window("event_time", "1 hour"))
         .agg(F.count(F.lit(1)).cast("long").alias("delivered_orders"))
         .select(
-            F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
+            from_wall_clock_micros(F.unix_micros("window.start")).alias("hour_start"),
+            from_wall_clock_micros(F.unix_micros("window.end")).alias("hour_end"),
             "delivered_orders",
         )
     )

@@ -1,4 +1,5 @@
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from shoplens.operators.dimension import customer_dimension
 from shoplens.operators.quality import fitting_rows
 from shoplens.plans import reference_sql
-from shoplens.schemas import DIMENSION_COLUMNS
+from shoplens.schemas import DIMENSION, DIMENSION_COLUMNS
 from shoplens.sources.tables import read_inputs
 from shoplens.streaming import jobs
 from tests.oracle import assert_matches_sql, rows_of
@@ -116,3 +117,29 @@ def test_watermark_closes_hours_and_drops_late_rows(spark, medium_dir, tmp_path)
     delivered = spark.read.parquet(os.path.join(medium_dir, "shop_orders.parquet")).where("order_status = 'delivered'")
     assert 0 < result.agg(F.sum("delivered_orders")).first()[0] <= delivered.count()
     assert result.count() > 0
+
+
+def test_streams_run_before_payments_or_deliveries_arrive(spark, medium_dir, tmp_path):
+    source, store = str(tmp_path / "source"), str(tmp_path / "store")
+    for table in TABLES:
+        rows = spark.read.parquet(os.path.join(medium_dir, f"{table}.parquet"))
+        if table == "shop_orders":
+            rows = rows.where("order_status <> 'delivered'")
+        rows.limit(0 if table == "shop_payments" else 500).write.parquet(os.path.join(source, f"{table}.parquet"))
+    assert jobs.streaming_customer_stats(spark, source, store=store).count() == 0
+    for table in TABLES:
+        spark.read.parquet(os.path.join(medium_dir, f"{table}.parquet")).where(
+            "order_status = 'delivered'" if table == "shop_orders" else "true"
+        ).write.mode("append").parquet(os.path.join(source, f"{table}.parquet"))
+    assert_matches_sql(jobs.streaming_customer_stats(spark, source, store=store), reference_sql("customer_stats"), medium_dir)
+
+
+def test_load_time_stays_while_the_row_does(spark):
+    values = {c: None for c in DIMENSION_COLUMNS} | {"customer_key": "a", "total_orders": 1, "etl_loaded_at": datetime(2024, 1, 1)}
+    stored = spark.createDataFrame([values], DIMENSION)
+    same = values | {"etl_loaded_at": datetime(2024, 2, 1)}
+    rows = spark.createDataFrame([same, same | {"customer_key": "b"}], DIMENSION)
+    changed = spark.createDataFrame([same | {"total_orders": 2}], DIMENSION)
+    times = {r.customer_key: str(r.etl_loaded_at)[:10] for r in jobs.keep_load_times(rows, stored).collect()}
+    assert times == {"a": "2024-01-01", "b": "2024-02-01"}
+    assert str(jobs.keep_load_times(changed, stored).first().etl_loaded_at)[:10] == "2024-02-01"
