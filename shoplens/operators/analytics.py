@@ -285,12 +285,11 @@ def payment_type_by_segment(orders: DataFrame, payments: DataFrame, kept_account
     """Payment rows, exact paid value and share of the segment's paid value per value
     segment and payment type. Counted over the delivered order rows of each person's
     kept account (repeated rows count again), so per segment the paid values add up
-    to the dimension's revenue. Payments are combined per (order, type) and order
-    rows per (order, account) before the joins."""
+    to the dimension's revenue. Payments are combined per (order, type), order rows per
+    (order, account), and both per (account, type) before the account's segment is
+    attached, so an account with very many orders has one row per type there."""
     delivered = (
         orders.where((F.col("order_status") == F.lit(DELIVERED_STATUS)) & F.col("order_id").isNotNull())
-        .select("order_id", "customer_id")
-        .join(kept_accounts.select("customer_id"), "customer_id", "left_semi")
         .groupBy("order_id", "customer_id")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
@@ -299,11 +298,14 @@ def payment_type_by_segment(orders: DataFrame, payments: DataFrame, kept_account
         F.sum("payment_value").alias("paid"),
         F.count("payment_value").alias("valued"),
     )
-    joined = delivered.join(by_type, "order_id").join(stats.select("customer_id", "customer_segment"), "customer_id")
-    grouped = joined.groupBy("customer_segment", "payment_type").agg(
-        F.sum(F.col("payment_rows") * F.col("copies")).cast("long").alias("payment_rows"),
+    per_account = delivered.join(by_type, "order_id").groupBy("customer_id", "payment_type").agg(
+        F.sum(F.col("payment_rows") * F.col("copies")).alias("payment_rows"),
         exact_sum(F.col("paid") * F.col("copies")).alias("paid_value"),
     )
+    segments = stats.join(kept_accounts.select("customer_id"), "customer_id", "left_semi")
+    grouped = per_account.join(segments.select("customer_id", "customer_segment"), "customer_id").groupBy(
+        "customer_segment", "payment_type"
+    ).agg(F.sum("payment_rows").cast("long").alias("payment_rows"), exact_sum("paid_value").alias("paid_value"))
     segment_total = F.sum("paid_value").over(Window.partitionBy("customer_segment"))
     return grouped.withColumn(
         "value_share", F.try_divide(F.col("paid_value").cast("double"), segment_total.cast("double"))

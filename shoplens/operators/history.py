@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.cleaning import dedup_customers
 from shoplens.operators.dimension import dimension_values
-from shoplens.operators.orders import MONEY, delivered_orders, exact_sum
+from shoplens.operators.orders import MONEY, delivered_orders, exact_sum, filter_delivered
 from shoplens.operators.persons import SECONDS_PER_DAY, time_bucket
 
 # The bucket of rows without a purchase time; it sorts before every real bucket.
@@ -111,7 +111,12 @@ def dimension_history(
     kept, as in the dimension). A person whose account has no delivered rows has one
     NO_ORDER version valid throughout."""
     versions = account_versions(delivered_orders(orders, payments), bucket_seconds)
-    joined = dedup_customers(customers).join(versions, "customer_id", "left")
+    kept = dedup_customers(customers)
+    # An inner join lets Spark split the versions of an account with very many orders,
+    # which an outer join does not. Accounts without versions are added apart.
+    with_orders = filter_delivered(orders).select("customer_id").distinct()
+    without = kept.join(with_orders, "customer_id", "left_anti")
+    joined = kept.join(versions, "customer_id").unionByName(without, allowMissingColumns=True)
     return joined.select(
         *dimension_values(F.col("total_orders").isNotNull()),
         "valid_from",

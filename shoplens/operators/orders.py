@@ -109,19 +109,6 @@ def account_metric_parts(delivered: DataFrame) -> DataFrame:
     )
 
 
-def combine_metric_parts(parts: DataFrame) -> DataFrame:
-    """Add up metric parts per account (e.g. history plus a new batch)."""
-    return parts.groupBy("customer_id").agg(
-        F.sum("total_orders").cast("long").alias("total_orders"),
-        exact_sum("revenue").alias("revenue"),
-        F.sum("valued_orders").cast("long").alias("valued_orders"),
-        F.sum("days_sum").cast("long").alias("days_sum"),
-        F.sum("days_count").cast("long").alias("days_count"),
-        F.min("first_order_date").alias("first_order_date"),
-        F.max("last_order_date").alias("last_order_date"),
-    )
-
-
 def stats_from_parts(parts: DataFrame) -> DataFrame:
     """customer_stats columns from metric parts: unrounded averages and the segment."""
     return parts.select(

@@ -17,6 +17,7 @@ from shoplens.config import KNOWN_ORDER_STATUSES, TEXT_LIMITS
 from shoplens.functions.temporal import valid_date_prefix
 from shoplens.functions.text import is_blank
 from shoplens.operators.orders import exact_sum
+from shoplens.schemas import INPUTS
 from shoplens.sources.tables import ORDER_COLUMN
 
 
@@ -170,7 +171,9 @@ def dimension_pii_check(dimension: DataFrame, customers: DataFrame) -> DataFrame
     return counts.select("rows", raw_cells.scalar().alias("raw_id_cells"), "distinct_keys")
 
 
-ZIP_PATTERN = "^[0-9]{5}$"
+ZIP_PATTERN = r"^[0-9]{5}\z"
+
+INPUT_COLUMNS = {table: schema.fieldNames() for table, schema in INPUTS.values()}
 
 # (table, rule) pairs of the input quality report, in report order.
 INPUT_RULES = (
@@ -190,58 +193,65 @@ INPUT_RULES = (
 )
 
 
-def _as_record(df: DataFrame, table: str, rule: str, copies: Column | None = None) -> DataFrame:
-    cols = _data_columns(df)
+def _records(df: DataFrame, table: str, rule: Column, copies: Column) -> DataFrame:
     return df.select(
         F.lit(table).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        F.to_json(F.struct(*[F.col(c) for c in cols])).alias("record"),
-        (copies if copies is not None else F.lit(1)).cast("long").alias("copies"),
+        rule.alias("rule"),
+        F.to_json(F.struct(*[F.col(c) for c in INPUT_COLUMNS[table]])).alias("record"),
+        copies.cast("long").alias("copies"),
     )
 
 
-def _extra_copies(df: DataFrame, table: str) -> DataFrame:
-    cols = _data_columns(df)
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return _as_record(grouped, table, "exact_repeat", F.col("_n") - F.lit(1))
-
-
-def _extra_accounts(customers: DataFrame) -> DataFrame:
-    cols = _data_columns(customers)
-    grouped = customers.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(F.struct(*[F.col(c) for c in cols])).alias("_r")
-    ).where(F.col("_n") > 1)
-    return grouped.select(
-        F.lit("shop_customers").alias("table_name"),
-        F.lit("repeated_account").alias("rule"),
-        F.to_json(F.col("_r")).alias("record"),
-        (F.col("_n") - F.lit(1)).cast("long").alias("copies"),
-    )
+def _breaking_rows(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
+    """The rows that break a rule that needs no other row, once per rule; one read checks all rules."""
+    broken = F.array_compact(F.array(*[F.when(breaks, F.lit(rule)) for rule, breaks in rules.items()]))
+    return _records(df.withColumn("_rule", F.explode(broken)), table, F.col("_rule"), F.lit(1))
+
+
+def _distinct_records(df: DataFrame, table: str) -> DataFrame:
+    return df.groupBy(*INPUT_COLUMNS[table]).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _extra_copies(distinct: DataFrame, table: str) -> DataFrame:
+    return _records(distinct.where(F.col("_n") > 1), table, F.lit("exact_repeat"), F.col("_n") - F.lit(1))
+
+
+def _extra_accounts(distinct: DataFrame) -> DataFrame:
+    """All records of an account but one copy of the smallest."""
+    record = F.struct(*INPUT_COLUMNS["shop_customers"])
+    firsts = distinct.groupBy("customer_id").agg(F.min(record).alias("_first"), F.sum("_n").alias("_rows")).where(F.col("_rows") > 1)
+    repeated = distinct.join(firsts.select(F.col("customer_id").alias("_account"), "_first"), F.col("customer_id").eqNullSafe(F.col("_account")))
+    extra = repeated.withColumn("_extra", F.col("_n") - record.eqNullSafe(F.col("_first")).cast("int")).where(F.col("_extra") > 0)
+    return _records(extra, "shop_customers", F.lit("repeated_account"), F.col("_extra"))
 
 
 def quarantine_records(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Offending rows of every input rule as (table_name, rule, record JSON, copies).
     ``copies`` is the number of offending rows the record stands for: extra copies
     of a repeated row are kept as one record with their count."""
-    known = F.col("order_status").isin(*KNOWN_ORDER_STATUSES)
     est = F.col("order_estimated_delivery_date")
+    people = _distinct_records(customers, "shop_customers")
+    unknown_order = payments.where(F.col("order_id").isNotNull()).join(orders.select("order_id"), "order_id", "left_anti")
     parts = [
-        _extra_copies(customers, "shop_customers"),
-        _extra_accounts(customers),
-        _as_record(customers.where(~F.coalesce(F.col("customer_zip_code_prefix").rlike(ZIP_PATTERN), F.lit(False))), "shop_customers", "bad_zip"),
-        _as_record(orders.where(F.col("order_id").isNull()), "shop_orders", "null_order_id"),
-        _extra_copies(orders, "shop_orders"),
-        _as_record(orders_without_customer(orders, customers), "shop_orders", "unknown_customer"),
-        _as_record(orders.where(~F.coalesce(known, F.lit(False))), "shop_orders", "odd_status"),
-        _as_record(orders.where(F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp")), "shop_orders", "delivered_before_purchase"),
-        _as_record(orders.where(est.isNotNull() & valid_date_prefix(est).isNull()), "shop_orders", "unparsed_estimate"),
-        _as_record(payments.where(F.col("order_id").isNull()), "shop_payments", "null_order_id"),
-        _extra_copies(payments, "shop_payments"),
-        _as_record(
-            payments.where(F.col("order_id").isNotNull()).join(orders.select("order_id"), "order_id", "left_anti"),
-            "shop_payments", "unknown_order",
-        ),
-        _as_record(payments.where(F.col("payment_value").isNull() | (F.col("payment_value") < 0)), "shop_payments", "bad_value"),
+        _breaking_rows(customers, "shop_customers", {
+            "bad_zip": ~F.coalesce(F.col("customer_zip_code_prefix").rlike(ZIP_PATTERN), F.lit(False)),
+        }),
+        _extra_copies(people, "shop_customers"),
+        _extra_accounts(people),
+        _breaking_rows(orders, "shop_orders", {
+            "null_order_id": F.col("order_id").isNull(),
+            "odd_status": ~F.coalesce(F.col("order_status").isin(*KNOWN_ORDER_STATUSES), F.lit(False)),
+            "delivered_before_purchase": F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp"),
+            "unparsed_estimate": est.isNotNull() & valid_date_prefix(est).isNull(),
+        }),
+        _extra_copies(_distinct_records(orders, "shop_orders"), "shop_orders"),
+        _records(orders_without_customer(orders, customers), "shop_orders", F.lit("unknown_customer"), F.lit(1)),
+        _breaking_rows(payments, "shop_payments", {
+            "null_order_id": F.col("order_id").isNull(),
+            "bad_value": F.col("payment_value").isNull() | (F.col("payment_value") < 0),
+        }),
+        _extra_copies(_distinct_records(payments, "shop_payments"), "shop_payments"),
+        _records(unknown_order, "shop_payments", F.lit("unknown_order"), F.lit(1)),
     ]
     return reduce(DataFrame.unionByName, parts)
 

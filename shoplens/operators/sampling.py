@@ -1,27 +1,26 @@
 """Exact seeded samples, positional numbering and surrogate ids.
 
 ``DataFrame.sample`` draws each row independently, so the sample size varies. Here
-every row gets a seeded hash of its stored position, rows are ranked by that hash
-with the distributed rank of ``ranking`` (no single-task sort, no driver collect),
-and exactly ``round(f * n)`` rows are kept. The hash depends only on the row's file
-and index inside the file, so the draw does not change with the read split.
+every row gets a seeded hash of its position, and exactly the ``round(f * n)`` rows with
+the lowest hashes are kept. Rows are first counted per range of hashes, which tells the
+ranges to keep; only their rows are shuffled and ranked. A position depends on the
+stored order alone, so moving the files or splitting them differently changes nothing.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.hashing import surrogate_id
-from shoplens.operators.ranking import value_positions, with_rank
+from shoplens.operators.ranking import value_positions
 from shoplens.sources.tables import ORDER_COLUMN
 
-
-def draw_key(seed: int, order_col: str = ORDER_COLUMN) -> Column:
-    """A seeded pseudo-random sort key of a stored position, unique per position."""
-    return F.struct(F.xxhash64(F.lit(seed), F.col(order_col)).alias("h"), F.col(order_col).alias("pos"))
+POSITION = "row_position"
+#: Hashes are counted in 2 to this power ranges.
+RANGE_BITS = 16
 
 
 def target_size(fraction: float, total: Column) -> Column:
@@ -29,30 +28,49 @@ def target_size(fraction: float, total: Column) -> Column:
     return F.bround(F.lit(Decimal(str(fraction))) * total.cast("decimal(38,0)"), 0).cast("long")
 
 
-def exact_sample(df: DataFrame, fraction: float, seed: int, order_col: str = ORDER_COLUMN) -> DataFrame:
-    """Exactly ``round(fraction * n)`` whole rows drawn without replacement. The result
-    keeps ``order_col`` and adds ``draw_rank`` (1 = first drawn)."""
-    keyed = df.withColumn("_draw", draw_key(seed, order_col))
-    ranked = with_rank(keyed, "_draw", rank_col="draw_rank")
-    return ranked.where(F.col("draw_rank") <= target_size(fraction, F.col("rank_total"))).drop("_draw", "rank_total")
-
-
-def number_rows(df: DataFrame, order_col: str = ORDER_COLUMN, position_col: str = "row_position") -> DataFrame:
-    """Number the rows from 0 in ``order_col`` order (values must be distinct)."""
-    ranked = with_rank(df, order_col, rank_col="_rank")
-    return ranked.withColumn(position_col, (F.col("_rank") - F.lit(1)).cast("long")).drop("_rank", "rank_total")
+def exact_sample(df: DataFrame, fraction: float, seed: int, position_col: str = POSITION) -> DataFrame:
+    """Exactly ``round(fraction * n)`` whole rows drawn without replacement, with
+    ``draw_rank`` (1 = first drawn). The values of ``position_col`` must be distinct."""
+    drawn = df.withColumn("_draw", F.xxhash64(F.lit(seed), F.col(position_col)))
+    drawn = drawn.withColumn("_range", F.shiftright("_draw", 64 - RANGE_BITS))
+    counts = drawn.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("_n").over(Window.partitionBy(F.lit(1)))
+    ranges = counts.select(
+        "_range", (F.sum("_n").over(upto) - F.col("_n")).alias("_below"), target_size(fraction, total).alias("_target")
+    ).where(F.col("_below") < F.col("_target"))
+    within = Window.partitionBy("_range").orderBy("_draw", position_col)
+    # At most 2 ** RANGE_BITS rows are broadcast.
+    ranked = drawn.join(F.broadcast(ranges), "_range").withColumn("draw_rank", F.col("_below") + F.row_number().over(within))
+    return ranked.where(F.col("draw_rank") <= F.col("_target")).select(*df.columns, "draw_rank")
+
+
+def number_rows(df: DataFrame, order_col: str = ORDER_COLUMN, position_col: str = POSITION) -> DataFrame:
+    """Number all rows of a stored table from 0 in stored order, without a sort: the rows
+    of the files before, plus the row's index in its own file. ``df`` must hold every row
+    of its files, with ``order_col`` as ``read_table`` attaches it."""
+    place = F.col(order_col)
+    placed = df.withColumn("_path", place["path_pos"]).withColumn("_file", place["file"])
+    sizes = placed.groupBy("_path", "_file").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per file, as in the driver's own file listing.
+    upto = Window.orderBy("_path", "_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = sizes.select("_path", "_file", (F.sum("_n").over(upto) - F.col("_n")).alias("_start"))
+    numbered = placed.join(starts, ["_path", "_file"])
+    return numbered.select(
+        *[F.col(c) for c in df.columns if c != order_col], (F.col("_start") + place["row"]).cast("long").alias(position_col)
+    )
 
 
 def append_sample(df: DataFrame, fraction: float, seed: int, order_col: str = ORDER_COLUMN) -> DataFrame:
     """All rows numbered 0..n-1 in stored order, followed by an exact sample of them
     numbered n onwards in draw order."""
-    data = [c for c in df.columns if c != order_col]
     originals = number_rows(df, order_col)
+    data = [c for c in originals.columns if c != POSITION]
     total = df.agg(F.count(F.lit(1)).alias("n")).scalar()
-    extra = exact_sample(df, fraction, seed, order_col).select(
-        *data, (total + F.col("draw_rank") - F.lit(1)).cast("long").alias("row_position")
+    extra = exact_sample(originals, fraction, seed).select(
+        (total + F.col("draw_rank") - F.lit(1)).cast("long").alias(POSITION), *data
     )
-    return originals.select("row_position", *data).unionByName(extra.select("row_position", *data))
+    return originals.select(POSITION, *data).unionByName(extra)
 
 
 def surrogate_ids(accounts: DataFrame, prefix: str = "cust", key: str = "customer_id") -> DataFrame:

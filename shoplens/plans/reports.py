@@ -218,7 +218,7 @@ def exact_sample_customers(
 ) -> DataFrame:
     """A seeded sample of exactly round(fraction * n) customer records."""
     customers = read_input(spark, source_dir, "customers", with_order=True)
-    return sampling.exact_sample(customers, fraction, seed).select(*CUSTOMER_COLUMNS)
+    return sampling.exact_sample(sampling.number_rows(customers), fraction, seed).select(*CUSTOMER_COLUMNS)
 
 
 def inject_duplicate_customers(
