@@ -16,7 +16,9 @@ from shoplens.llm.mixing import in_training_order, mix_sources
 from shoplens.llm.ngram_join import similar_documents
 from shoplens.llm.queries import MIX, stored_token_ids, table
 from shoplens.llm.toxicity import learn_toxicity, toxicity_scorer
+from shoplens.operators.sampling import POSITION, number_rows
 from shoplens.session import scratch_path
+from shoplens.sources.tables import ORDER_COLUMN, stored_place
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -52,8 +54,10 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the corpus as token ids; one row per stored document."""
-    return stored_token_ids(docs, scratch_path(spark, "corpus-token-ids"))
+    """Write the corpus as token ids in the stored order of ``docs``, a table read from files; one row per stored document."""
+    numbered = number_rows(docs.withColumn(ORDER_COLUMN, stored_place()))
+    stored = stored_token_ids(numbered, scratch_path(spark, "corpus-token-ids"), POSITION)
+    return numbered.select(POSITION, "doc_id").join(stored, POSITION).drop(POSITION)
 
 
 STAGES = [

@@ -38,13 +38,13 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % HOLD_OUT == 0, F.lit(False))
 
 
-def stored_token_ids(docs: DataFrame, path: str) -> DataFrame:
-    """Write the documents' token ids to ``path`` and read back each one's place, length and checksum."""
+def stored_token_ids(docs: DataFrame, path: str, key: str = "doc_id") -> DataFrame:
+    """Write the documents' token ids to ``path`` in the order of ``key`` and read back each one's place, length and checksum."""
     spark = docs.sparkSession
-    store = write_token_store(docs, path, tokenizer_file(), END_OF_DOCUMENT)
-    found = read_token_store(spark, store, docs.select("doc_id"))
+    store = write_token_store(docs, path, tokenizer_file(), END_OF_DOCUMENT, key)
+    found = read_token_store(spark, store, docs.select(key))
     n_tokens = (F.octet_length("ids") / 4).cast("long")
-    return found.select(F.col("key").alias("doc_id"), "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return found.select(F.col("key").alias(key), "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def document_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:

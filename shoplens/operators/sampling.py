@@ -52,10 +52,10 @@ def number_rows(df: DataFrame, order_col: str = ORDER_COLUMN, position_col: str
     place = F.col(order_col)
     placed = df.withColumn("_path", place["path_pos"]).withColumn("_file", place["file"])
     sizes = placed.groupBy("_path", "_file").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per file, as in the driver's own file listing.
+    # One row per file, as in the driver's own file listing; broadcast, so that the table itself is not shuffled.
     upto = Window.orderBy("_path", "_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = sizes.select("_path", "_file", (F.sum("_n").over(upto) - F.col("_n")).alias("_start"))
-    numbered = placed.join(starts, ["_path", "_file"])
+    numbered = placed.join(F.broadcast(starts), ["_path", "_file"])
     return numbered.select(
         *[F.col(c) for c in df.columns if c != order_col], (F.col("_start") + place["row"]).cast("long").alias(position_col)
     )

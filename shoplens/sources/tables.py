@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,15 @@ from shoplens.schemas import INPUTS
 ORDER_COLUMN = "src_ord"
 
 
+def stored_place(position: int = 0) -> Column:
+    """Where a row of a file-backed table is stored, as a sortable struct; ``position`` is its path's among several."""
+    return F.struct(
+        F.lit(position).alias("path_pos"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+    )
+
+
 def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
@@ -42,13 +51,7 @@ def read_table(
         raw = spark.read.parquet(path)
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields] if schema else [F.col(c) for c in raw.columns]
         if with_order:
-            cols.append(
-                F.struct(
-                    F.lit(position).alias("path_pos"),
-                    F.col("_metadata.file_path").alias("file"),
-                    F.col("_metadata.row_index").alias("row"),
-                ).alias(ORDER_COLUMN)
-            )
+            cols.append(stored_place(position).alias(ORDER_COLUMN))
         frames.append(raw.select(*cols))
     out = frames[0]
     for f in frames[1:]:
