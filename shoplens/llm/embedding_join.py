@@ -1,55 +1,93 @@
-"""Near copies among embeddings, found through randomly rotated binary codes.
+"""Near copies among embeddings: all pairs of equal labels, sifted through randomly rotated binary codes.
 
-A unit vector is rotated at random and each coordinate's sign becomes one bit. Together with one
-correction factor per vector, the bits give an unbiased estimate of a vector's inner product with
-any other, and a bound on the estimate's error. Vectors that agree on all bits of at least one band
-are paired, the estimate dismisses the pairs that cannot be close enough, and only the rest
-are computed exactly.
+A unit vector is rotated at random and each coordinate's sign becomes one bit. The angle between
+the vector and its code is known, so the code's inner product with another vector bounds how close
+that one can be. The bound dismisses most pairs and never a close one; the rest are computed exactly.
+
+The vectors of a label are cut into blocks, and each pair of blocks is compared on its own. Memory is
+bounded however many vectors share a label or are near copies; the time grows with the square of a label's size.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.storage import Workspace, staged
-
-#: Share of pairs just at the threshold that no band may bring together. Closer pairs are missed
-#: far more rarely.
-MISSED_SHARE = 0.001
-#: Bits that the estimate uses, at least.
-ESTIMATE_BITS = 128
-#: Width of the error bound, in standard deviations of the estimate.
-BOUND_WIDTH = 5.0
-
-
-def rotations(size: int, bits: int) -> np.ndarray:
-    """Random rotations of ``size`` dimensions under one another, cut after ``bits`` rows."""
-    draw = np.random.default_rng(11)
-    turns = [np.linalg.qr(draw.normal(size=(size, size)))[0] for _ in range(-(-bits // size))]
-    return np.concatenate(turns)[:bits]
-
-
-def band_plan(count: int, threshold: float) -> tuple[int, int]:
-    """Bits per band and number of bands for ``count`` vectors.
-
-    With one more bit per doubling of the vectors, the number of chance pairs per vector stays the
-    same. The number of bands follows from the chance that two vectors at the threshold agree on a band.
-    """
-    width = min(32, max(8, math.ceil(math.log2(max(2, count)))))
-    agree = (1 - math.acos(threshold) / math.pi) ** width
-    return width, math.ceil(math.log(MISSED_SHARE) / math.log1p(-agree))
-
-
-def unit_vectors(packed: pd.Series) -> np.ndarray:
-    rows = np.frombuffer(b"".join(packed), "<f8").reshape(len(packed), -1)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+from shoplens.llm.storage import Workspace, file_system, staged
+
+#: Vectors in a block, about.
+BLOCK_ROWS = 4096
+#: Blocks are compared in squares of this many vectors a side.
+TILE_ROWS = 1024
+
+
+def rotation(size: int) -> np.ndarray:
+    """A random rotation in ``size`` dimensions."""
+    return np.linalg.qr(np.random.default_rng(11).normal(size=(size, size)))[0]
+
+
+class Block:
+    """The vectors of one block, sorted by group, with their codes."""
+
+    def __init__(self, path: str, threshold: float):
+        files, folder = file_system(path)
+        rows = pq.read_table(folder, filesystem=files, columns=["rep", "copies", "group", "vector"]).sort_by("group")
+        self.ids, self.copies, self.group = (rows[name].to_numpy() for name in ("rep", "copies", "group"))
+        vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # squares of huge or tiny components stay finite
+        self.unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        size = self.unit.shape[1]
+        turned = self.unit @ rotation(size).T
+        self.turned = turned.astype(np.float32)
+        self.code = np.where(turned > 0, 1, -1).astype(np.float32) / np.float32(np.sqrt(size))
+        # A close vector is at most the threshold's angle away from this one, which is at a known angle from its code.
+        angle = np.arccos(np.clip(np.abs(turned).sum(1) / np.sqrt(size), -1, 1)) + np.arccos(np.clip(threshold, -1, 1))
+        # The last term covers the rounding of 32-bit sums.
+        self.least = (np.cos(np.minimum(angle, np.pi)) - (size + 8) * 2.0**-23).astype(np.float32)
+
+
+def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest member of each node's component after the links (a, b), given those before them."""
+    while True:
+        apart = root[a] != root[b]
+        if not apart.any():
+            return root
+        a, b = a[apart], b[apart]
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root = root[root]
+
+
+def compare_blocks(a: Block, b: Block, threshold: float) -> pd.DataFrame:
+    """The vectors with links between ``a`` and ``b``, or within ``a`` if both are the same: rep, others
+    (rows linked directly) and root (a vector of the same component)."""
+    shift = 0 if a is b else len(a.ids)
+    ids = a.ids if a is b else np.concatenate([a.ids, b.ids])
+    others, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for i in range(0, len(a.ids), TILE_ROWS):
+        for j in range(i if a is b else 0, len(b.ids), TILE_ROWS):
+            left, right = slice(i, i + TILE_ROWS), slice(j, j + TILE_ROWS)
+            if a.group[left][-1] < b.group[right][0] or b.group[right][-1] < a.group[left][0]:
+                continue
+            near = a.turned[left] @ b.code[right].T >= b.least[right]
+            near &= a.group[left][:, None] == b.group[right]
+            if a is b and i == j:
+                near = np.triu(near, 1)
+            rows, cols = i + np.flatnonzero(near.any(1)), j + np.flatnonzero(near.any(0))
+            close = (a.unit[rows] @ b.unit[cols].T >= threshold) & near[np.ix_(rows - i, cols - j)]
+            others[rows] += close @ b.copies[cols]
+            others[shift + cols] += a.copies[rows] @ close
+            x, y = np.nonzero(close)
+            root = _joined(root, rows[x], shift + cols[y])
+    linked = np.flatnonzero(others)
+    return pd.DataFrame({"rep": ids[linked], "others": others[linked], "root": ids[root[linked]]})
 
 
 def similar_vectors(vectors: DataFrame, threshold: float, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
@@ -75,57 +113,33 @@ def _linked(vectors: DataFrame, threshold: float, key: str, vector: str, label:
     same = known.groupBy("code1", "code2").agg(
         F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector")
     )
-    same = work.stage(same)
-    width, bands = band_plan(same.count(), threshold)
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        turns: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for size, part in batch.groupby(batch["vector"].map(len)):
-                turn = turns.setdefault(size, rotations(size, max(width * bands, ESTIMATE_BITS)))
-                packed = part["vector"].map(lambda row: np.asarray(row, "<f8").tobytes())
-                turned = unit_vectors(packed) @ turn.T
-                bits = turned[:, : width * bands].reshape(len(part), bands, width) > 0
-                keys = (bits @ (1 << np.arange(width, dtype=np.int64))).astype("<u4")
-                used = turned[:, :ESTIMATE_BITS]
-                signs = np.packbits(used > 0, axis=1)
-                # The inner product of the vector and its own code, both of length 1.
-                factor = np.abs(used).sum(1) / np.linalg.norm(used, axis=1) / math.sqrt(ESTIMATE_BITS)
-                yield pd.DataFrame(
-                    {"rep": part["rep"], "copies": part["copies"], "group": part["group"], "size": size, "vector": packed, "factor": factor}
-                    | {"signs": [x.tobytes() for x in signs], "code": [x.tobytes() for x in keys], "keys": list(keys.astype(np.int64))}
-                )
-
-    fields = "rep long, copies long, group long, size int, vector binary, factor double, signs binary, code binary"
-    coded = same.select("rep", "copies", F.xxhash64("label").alias("group"), "vector").mapInPandas(encode, fields + ", keys array<long>")
-    spread = coded.select("*", F.posexplode("keys").alias("band", "band_key")).drop("keys")
-    spread = spread.withColumn("bucket", F.xxhash64("group", "size", "band", "band_key"))
+    same = work.stage(same.withColumn("group", F.xxhash64("label", F.size("vector"))))
+
+    # Groups that fit into one block share blocks with others of the same vector length; larger ones are cut.
+    size, shared = F.size("vector"), same.count() // BLOCK_ROWS + 1
+    cuts = same.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("cuts")).filter("cuts > 1")
+    cut = same.join(cuts, "group", "left").select(
+        "rep", "copies", "group", "vector",
+        F.when(F.col("cuts").isNull(), F.xxhash64(size, F.pmod("group", F.lit(shared)))).otherwise(F.col("group")).alias("owner"),
+        F.coalesce(F.pmod("code1", "cuts"), F.lit(0)).cast("long").alias("nth"),
+    )
+    path = work.folder()
+    cut.repartition("owner", "nth").write.partitionBy("owner", "nth").parquet(path)
+    blocks = vectors.sparkSession.read.schema(cut.schema).parquet(path).select("owner", "nth").distinct()
+    pairs = blocks.withColumnRenamed("nth", "a").join(blocks.withColumnRenamed("nth", "b"), "owner").filter("a <= b")
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
         for batch in batches:
-            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            whole = np.searchsorted(held["bucket"].to_numpy(), held["bucket"].iloc[-1])
-            if whole:  # the last bucket may go on in the next batch
-                yield from close_pairs(held.iloc[:whole])
-                held = held.iloc[whole:].reset_index(drop=True)
-        if held is not None:
-            yield from close_pairs(held)
-
-    def close_pairs(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        bucket = rows["bucket"].to_numpy()
-        shared = np.zeros(len(rows), bool)
-        shared[1:] = bucket[1:] == bucket[:-1]
-        shared[:-1] |= shared[1:]
-        for _, part in rows[shared].groupby(["group", "size"], sort=False):
-            yield from _close_pairs(part, threshold)
-
-    ordered = spread.repartition("bucket").sortWithinPartitions("bucket")
-    links = work.stage(ordered.mapInPandas(link, "a long, b long, copies_a long, copies_b long"))
-
-    others = links.select(F.col("a").alias("rep"), F.col("copies_b").alias("n")).union(links.select("b", "copies_a"))
-    counts = others.groupBy("rep").agg(F.sum("n").alias("others"))
-    parts = connected_components(links.select("a", "b")).select(F.col("node").alias("rep"), "component")
+            for owner, a, b in batch.itertuples(index=False):
+                first = Block(f"{path}/owner={owner}/nth={a}", threshold)
+                yield compare_blocks(first, first if a == b else Block(f"{path}/owner={owner}/nth={b}", threshold), threshold)
+
+    # A fixed number of partitions, since these few small rows stand for most of the work.
+    spread = pairs.select("owner", "a", "b").repartition(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    links = work.stage(spread.mapInPandas(link, "rep long, others long, root long"))
+
+    counts = links.groupBy("rep").agg(F.sum("others").alias("others"))
+    parts = connected_components(links.select(F.col("rep").alias("a"), F.col("root").alias("b"))).select(F.col("node").alias("rep"), "component")
     found = same.select("code1", "code2", "rep", "copies").join(counts, "rep", "left").join(parts, "rep", "left")
     found = found.select(
         "code1", "code2", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "rep").alias("component")
@@ -134,29 +148,3 @@ def _linked(vectors: DataFrame, threshold: float, key: str, vector: str, label:
     return rows.select("id", "code1", "code2").join(found, ["code1", "code2"], "left").select(
         F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
     )
-
-
-def _close_pairs(rows: pd.DataFrame, threshold: float) -> Iterator[pd.DataFrame]:
-    """The close pairs among rows sorted by bucket, each in the first band only that the two share."""
-    unit = unit_vectors(rows["vector"])
-    keys = np.frombuffer(b"".join(rows["code"]), "<u4").reshape(len(rows), -1)
-    turned = unit @ rotations(unit.shape[1], ESTIMATE_BITS).T
-    turned /= np.linalg.norm(turned, axis=1, keepdims=True)
-    signs = np.unpackbits(np.frombuffer(b"".join(rows["signs"]), np.uint8).reshape(len(rows), -1), axis=1, count=ESTIMATE_BITS)
-    code = (signs * 2.0 - 1) / math.sqrt(ESTIMATE_BITS)
-    factor, bucket, band = (rows[name].to_numpy() for name in ("factor", "bucket", "band"))
-    error = BOUND_WIDTH * np.sqrt(np.maximum(1 - factor**2, 0)) / factor / math.sqrt(ESTIMATE_BITS - 1)
-    ids, copies = rows["rep"].to_numpy(), rows["copies"].to_numpy()
-    for step in range(1, len(rows)):
-        first = np.flatnonzero(bucket[:-step] == bucket[step:])
-        if not len(first):
-            return
-        for a in np.array_split(first, 1 + len(first) // 20_000):
-            b = a + step
-            a, b = (x[np.argmax(keys[a] == keys[b], axis=1) == band[a]] for x in (a, b))
-            estimate = np.einsum("ij,ij->i", turned[a], code[b]) / factor[b]
-            a, b = (x[estimate + error[b] >= threshold] for x in (a, b))
-            close = np.einsum("ij,ij->i", unit[a], unit[b]) >= threshold
-            a, b = a[close], b[close]
-            if len(a):
-                yield pd.DataFrame({"a": ids[a], "b": ids[b], "copies_a": copies[a], "copies_b": copies[b]})

@@ -39,8 +39,12 @@ class Workspace:
         return self
 
     def stage(self, df: DataFrame) -> DataFrame:
+        return _stage(df, self.folder())
+
+    def folder(self) -> str:
+        """A path for files that go with the staged tables."""
         self._tables += 1
-        return _stage(df, f"{self._path}/{self._tables}")
+        return f"{self._path}/{self._tables}"
 
     def __exit__(self, *error: object) -> None:
         path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path)

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.llm import embedding_join
 from shoplens.llm.components import connected_components
 from shoplens.llm.embedding_join import similar_vectors
 from shoplens.llm.mixing import in_training_order, mix_sources
@@ -39,6 +40,18 @@ def test_vectors_link_as_a_comparison_of_all_pairs_says(spark):
     assert all(got[k].n_links == 0 and got[k].component_id == k and got[k].kept for k, _, _ in odd)
 
 
+def test_many_near_copies_are_compared_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_join, "BLOCK_ROWS", 100)
+    draw = np.random.default_rng(5)
+    rows = np.concatenate([1 + draw.normal(size=(700, 16)) * 0.05, draw.normal(size=(300, 16))]).tolist()
+    rows = [(k, row, 1 if k < 900 else k) for k, row in enumerate(rows)]
+    sizes = []
+    monkeypatch.setattr(embedding_join, "connected_components", lambda edges: sizes.append(edges.count()) or connected_components(edges))
+    got = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.93).collect()}
+    assert all(got[k] == (699, 0) for k in range(700)) and all(got[k] == (0, k) for k in range(900, 1000))
+    assert sizes[0] < 700 * 20  # far fewer rows than the 244,650 links
+
+
 def test_archive_gives_back_exact_payloads(spark, tmp_path):
     big = "ä" * 600
     pages = [(1, "http://a/", big), (2, "http://b/\r\nX: y", big), (3, None, big), (4, "http://c/", "small"), (5, "http://d/", "small"), (6, "http://e/", None)]
