@@ -40,6 +40,15 @@ def test_vectors_link_as_a_comparison_of_all_pairs_says(spark):
     assert all(got[k].n_links == 0 and got[k].component_id == k and got[k].kept for k, _, _ in odd)
 
 
+def test_no_link_near_the_threshold_is_missed(spark):
+    draw = np.random.default_rng(3)
+    first, side = np.linalg.qr(draw.normal(size=(12_000, 64, 2)))[0].transpose(2, 0, 1)
+    second = 0.9301 * first + np.sqrt(1 - 0.9301**2) * side
+    rows = [(2 * k + n, row.tolist(), k) for k, pair in enumerate(zip(first, second)) for n, row in enumerate(pair)]
+    found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.93)
+    assert found.filter("n_links = 1 AND component_id = vec_id - vec_id % 2").count() == len(rows)
+
+
 def test_many_near_copies_are_compared_in_small_blocks(spark, monkeypatch):
     monkeypatch.setattr(embedding_join, "BLOCK_ROWS", 100)
     draw = np.random.default_rng(5)
