@@ -21,6 +21,8 @@ from shoplens.session import scratch_path
 from shoplens.sources.tables import ORDER_COLUMN, stored_place
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: Documents are not dropped for shorter benchmark items, which are common phrases too often.
+LEAST_ITEM_WORDS = 8
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -43,8 +45,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_matches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    matches = find_items(docs, table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item long enough not to be there by chance."""
+    matches = find_items(docs, table(spark, sf_dir, "benchmark"), least_words=LEAST_ITEM_WORDS)
     return without(docs, matches.select("doc_id").filter("doc_id IS NOT NULL").distinct()).select(*COLUMNS)
 
 

@@ -19,8 +19,8 @@ from shoplens.llm.words import Words, chunks, window_codes, words
 
 #: One word in this many may be changed, added or left out.
 WORDS_PER_ERROR = 6
-#: Shorter items are ignored: chance brings their words together.
-LEAST_WORDS = 8
+#: Shorter items have no error budget: chance brings most of their words together.
+LEAST_WORDS_WITH_ERRORS = 8
 #: Items that go to every task at once (about 1 KB each); more are searched for in further passes.
 ITEMS_PER_PASS = 50_000
 
@@ -49,14 +49,14 @@ def edit_distance(masks: dict[int, int], size: int, passage: list[int]) -> int:
 class ItemPieces:
     """Items, cut into pieces that can be looked up by the hash of their words."""
 
-    def __init__(self, ids: np.ndarray, texts: list[str | None]):
+    def __init__(self, ids: np.ndarray, texts: list[str | None], least_words: int = 1):
         self.ids, self.items, pieces = ids, [], []
         found = [words(chunk, cut_punctuation=True) for chunk in chunks(texts)]
         for part in found:
             for of in np.split(part.hashes, np.searchsorted(part.of, np.arange(1, part.texts))):
                 self.items.append(of)
         for item, hashes in enumerate(self.items):
-            if len(hashes) < LEAST_WORDS:
+            if len(hashes) < max(1, least_words):
                 continue
             cuts = np.linspace(0, len(hashes), self.budget(item) + 2).astype(int)
             for start, end in zip(cuts[:-1], cuts[1:]):
@@ -69,7 +69,8 @@ class ItemPieces:
             self.by_length[int(length)] = np.array(codes, np.uint64), np.array(item), np.array(start)
 
     def budget(self, item: int) -> int:
-        return len(self.items[item]) // WORDS_PER_ERROR
+        size = len(self.items[item])
+        return size // WORDS_PER_ERROR if size >= LEAST_WORDS_WITH_ERRORS else 0
 
     def matches(self, found: Words) -> Iterator[tuple[int, int, int]]:
         """(text, item, edits) for each item within its budget in a text."""
@@ -87,6 +88,8 @@ class ItemPieces:
         best: dict[tuple[int, int], int] = {}
         masks: dict[int, dict[int, int]] = {}
         for text, item, start in sorted(hits):
+            if best.get((text, item)) == 0:
+                continue
             size, budget = len(self.items[item]), self.budget(item)
             if item not in masks:
                 masks[item] = {}
@@ -100,13 +103,15 @@ class ItemPieces:
             yield text, item, edits
 
 
-def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id") -> DataFrame:
+def find_items(
+    docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", least_words: int = 1
+) -> DataFrame:
     """Which documents hold which test items: rows (key, item_id, edits).
 
     ``items`` has ``item_key`` (an integer) and ``text``. Words are compared without case (A-Z) and ASCII
-    punctuation. An item is found where at most one word in ``WORDS_PER_ERROR`` differs. A document
-    gives one row per item that it holds, with the fewest edits. Null, empty and short items are never found,
-    nor is anything in null or empty texts. Repeated rows on either side give repeated results.
+    punctuation. An item is found where at most one word in ``WORDS_PER_ERROR`` differs, or none if it has fewer
+    than ``LEAST_WORDS_WITH_ERRORS`` words. A document gives one row per item that it holds, with the fewest edits.
+    Null and empty items and those of fewer than ``least_words`` words are never found, nor is anything in null or empty texts. Repeated rows on either side give repeated results.
     """
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))
     numbered = items.select(F.col(item_key).cast("long").alias("item"), F.col("text").alias("text"))
@@ -115,7 +120,7 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
 
     def one_pass(number: int) -> DataFrame:
         part = numbered.filter(part_of == number).toPandas()
-        shared = docs.sparkSession.sparkContext.broadcast(ItemPieces(part["item"].to_numpy(), part["text"].tolist()))
+        shared = docs.sparkSession.sparkContext.broadcast(ItemPieces(part["item"].to_numpy(), part["text"].tolist(), least_words))
 
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             pieces = shared.value

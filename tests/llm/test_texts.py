@@ -141,6 +141,13 @@ def test_items_are_found_with_as_many_edits_as_allowed(spark, make_docs, odd_row
     assert find_items(odd_rows, items).count() == 0 and find_items(odd_rows, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_word_for_word(make_docs):
+    docs = make_docs(["so what is the capital of old France then", "what is the capital of new France", "France"])
+    items = docs.sparkSession.createDataFrame([(1, "What is the capital of old France?"), (2, "France"), (3, "?")], "item_id long, text string")
+    assert sorted(tuple(r) for r in find_items(docs, items).collect()) == [(0, 1, 0), (0, 2, 0), (1, 2, 0), (2, 2, 0)]
+    assert find_items(docs, items, least_words=8).count() == 0
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark, medium_dir):
     found = document_languages(spark, medium_dir).filter("held_out").join(table(spark, medium_dir, "documents"), "doc_id")
     right = found.filter("lang IS NOT NULL").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
