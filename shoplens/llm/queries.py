@@ -83,9 +83,9 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of each document the mix takes, and the training time of its first copy."""
+    """How many words of each document the mix takes, and the training times of its copies, sorted by the first one's."""
     mix = mix_sources(table(spark, sf_dir, "documents"), **MIX)
-    return mix.withColumn("position", F.get("positions", F.lit(0))).drop("positions")
+    return mix.withColumn("position", F.get("positions", F.lit(0))).orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

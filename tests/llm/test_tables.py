@@ -9,6 +9,7 @@ from shoplens.llm import embedding_join
 from shoplens.llm.components import connected_components
 from shoplens.llm.embedding_join import similar_vectors
 from shoplens.llm.mixing import in_training_order, mix_sources
+from shoplens.llm.queries import document_mix
 from shoplens.llm.url_filter import judge_urls
 from shoplens.llm.warc_archive import read_archive, record_bytes, write_archive
 
@@ -119,5 +120,14 @@ def test_mix_meets_its_targets(spark):
     assert in_training_order(docs, mix_sources(docs, (3, 1, 2), 1.5)).count() == sum(len(r.positions) for r in mix)
 
 
+def test_mixed_documents_come_in_training_order_with_all_positions(spark, tmp_path):
+    rows = [(k, "x " * (k % 50), "abc"[k % 3]) for k in range(600)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = document_mix(spark, str(tmp_path)).collect()
+    placed = [r.positions[0] for r in found if r.positions]
+    assert placed == sorted(placed) and all(r.position == (r.positions or [None])[0] for r in found)
+    assert len(found) == len(rows) and any(len(r.positions) == 2 for r in found)
+
+
 def test_mix_of_an_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string"), (1,), 1.0).count() == 0
