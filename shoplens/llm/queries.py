@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from shoplens.llm.decontamination import find_items
 from shoplens.llm.embedding_join import similar_vectors
 from shoplens.llm.language import language_predictor, learn_languages
+from shoplens.llm.manifest import check_manifest, record_digest
 from shoplens.llm.mixing import mix_sources
 from shoplens.llm.ngram_join import similar_documents
 from shoplens.llm.token_store import read_token_store, write_token_store
 from shoplens.llm.toxicity import learn_toxicity, toxicity_scorer
+from shoplens.llm.whitening import whiten
 from shoplens.llm.warc_archive import header_field, read_archive, write_archive
 from shoplens.session import scratch_path
 
@@ -101,3 +103,21 @@ def embedding_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents that hold a benchmark item, with the item and the number of changed words."""
     return find_items(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def embedding_whitening(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings on their first 32 principal components, from entries rounded down to whole 64ths."""
+    rows = table(spark, sf_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("entries"))
+    finite = rows.filter(F.forall("entries", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))))
+    grid = F.transform("entries", lambda c: F.floor(c * 64) + 1_000_000)
+    return whiten(finite.select("vec_id", grid.alias("x")), "vec_id", "x")
+
+
+def document_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Check all documents against their manifest after one in seven had its character count raised by one."""
+    docs = table(spark, sf_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    n_chars = F.col("n_chars").cast("long")
+    first, last = ("doc_id", "source", "lang"), "text"
+    before, after = (record_digest(*map(F.col, first), count, F.col(last)) for count in (n_chars, n_chars + 1))
+    return check_manifest(docs, "lang", "doc_id", before, F.when(changed, after).otherwise(before))
