@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.class_model import score_texts
 from shoplens.llm.decontamination import find_items
 from shoplens.llm.embedding_join import similar_vectors
 from shoplens.llm.language import language_predictor, learn_languages
@@ -121,3 +122,11 @@ def document_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     first, last = ("doc_id", "source", "lang"), "text"
     before, after = (record_digest(*map(F.col, first), count, F.col(last)) for count in (n_chars, n_chars + 1))
     return check_manifest(docs, "lang", "doc_id", before, F.when(changed, after).otherwise(before))
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log10 probability of each document by a class model of six in seven documents, beside that by word counts alone."""
+    rest = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text", (rest != 2).alias("learn"))
+    found = score_texts(docs, "doc_id", "text", "learn")
+    return found.select("doc_id", F.coalesce(rest == 2, F.lit(False)).alias("held_out"), *found.columns[1:])

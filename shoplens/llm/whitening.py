@@ -10,7 +10,6 @@ sides are orthogonalised against all earlier vectors in every step.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,9 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import Workspace, staged
-
-#: Tasks that add up the other tasks' sums before the driver adds theirs.
-ADDING_TASKS = 8
+from shoplens.llm.sums import matrix, summed
 
 
 @dataclass
@@ -37,31 +34,6 @@ class Centre:
         return self.n * rows - self.sums
 
 
-def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long integer vectors as the rows of a matrix."""
-    return column.flatten().to_numpy().reshape(len(column), -1)
-
-
-def summed(rows: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
-    """The sum over all rows of ``part``, which turns a matrix of rows into a small vector."""
-
-    def add(batches: Iterator[pa.RecordBatch], one: Callable[[pa.Array], np.ndarray]) -> Iterator[pa.RecordBatch]:
-        total = sum(one(batch.column(0)) for batch in batches if batch.num_rows)
-        if np.ndim(total):
-            yield pa.record_batch({"sums": [total]})
-
-    schema = f"sums array<{kind}>"
-    parts = rows.select("x").mapInArrow(lambda batches: add(batches, lambda x: part(matrix(x))), schema)
-    parts = parts.repartition(ADDING_TASKS).mapInArrow(lambda batches: add(batches, lambda sums: matrix(sums).sum(0)), schema)
-    return np.sum([row.sums for row in parts.collect()], axis=0)
-
-
-def _orthogonal(vector: np.ndarray, basis: list[np.ndarray]) -> np.ndarray:
-    for _ in range(2 if basis else 0):
-        vector = vector - np.array(basis).T @ (np.array(basis) @ vector)
-    return vector
-
-
 def principal_components(rows: DataFrame, centre: Centre, count: int) -> tuple[np.ndarray, np.ndarray, float]:
     """The first ``count`` components of the rows (as columns), their variances and the total variance.
 
@@ -77,12 +49,12 @@ def principal_components(rows: DataFrame, centre: Centre, count: int) -> tuple[n
         right.append(following)
         start = following - carried * left[-1] if k else following
 
-        def products(x: np.ndarray) -> np.ndarray:
-            x = centre.scaled(x) / centre.n
+        def products(batch: pa.RecordBatch) -> np.ndarray:
+            x = centre.scaled(matrix(batch["x"])) / centre.n
             u = x @ start
             return np.concatenate([x.T @ u, [u @ u, (x**2).sum()]])
 
-        *image, squares, total = summed(rows, products)
+        *image, squares, total = summed(rows, products, size + 2)
         image = np.array(image)
         scale = np.sqrt(total)
         for w, z in zip(left, images):
@@ -129,15 +101,15 @@ def whiten(vectors: DataFrame, key: str, vector: str, count: int = 32) -> DataFr
         if lengths is None:
             return vectors.sparkSession.createDataFrame([], schema)
         rows = rows.filter(F.size("x") == lengths["size"])
-        centre = Centre(lengths["count"], summed(rows, lambda x: x.sum(0), "bigint"))
+        centre = Centre(lengths["count"], summed(rows, lambda batch: matrix(batch["x"]).sum(0), lengths["size"], whole=True))
         components, variances, total = principal_components(rows, centre, count)
         scaled = components / np.sqrt(variances)
 
-        def squares(x: np.ndarray) -> np.ndarray:
-            values = centre.scaled(x) / centre.n @ scaled
+        def squares(batch: pa.RecordBatch) -> np.ndarray:
+            values = centre.scaled(matrix(batch["x"])) / centre.n @ scaled
             return (values.T @ values).ravel()
 
-        error = float(np.abs(summed(rows, squares) / centre.n - np.eye(len(variances)).ravel()).max(initial=0))
+        error = float(np.abs(summed(rows, squares, len(variances) ** 2) / centre.n - np.eye(len(variances)).ravel()).max(initial=0))
 
         @F.pandas_udf("struct<deviation: long, whitened: array<double>>")
         def project(x: pd.Series) -> pd.DataFrame:
