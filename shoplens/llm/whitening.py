@@ -34,6 +34,12 @@ class Centre:
         return self.n * rows - self.sums
 
 
+def _orthogonal(vector: np.ndarray, basis: list[np.ndarray]) -> np.ndarray:
+    for _ in range(2):
+        vector = vector - np.array(basis).T @ (np.array(basis) @ vector)
+    return vector
+
+
 def principal_components(rows: DataFrame, centre: Centre, count: int) -> tuple[np.ndarray, np.ndarray, float]:
     """The first ``count`` components of the rows (as columns), their variances and the total variance.
 
