@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import functools
 import json
+import os
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import regex
@@ -17,7 +19,9 @@ ANY_PIECES = regex.compile(PIECES.format(L=r"\p{L}", N=r"\p{N}", S=r"\p{White_Sp
 #: The same for texts of the first 256 characters, which Python's own engine splits faster.
 LATIN_PIECES = re.compile(PIECES.format(L="A-Za-zªµºÀ-ÖØ-öø-ÿ", N="0-9²³¹¼-¾", S=r"\t-\r \x85\xa0")).findall
 #: Pieces whose ids one Python worker remembers (about 200 bytes each).
-REMEMBERED_PIECES = 1_200_000
+REMEMBERED_PIECES = 600_000
+#: Characters of text whose pieces are looked up together.
+TOGETHER = 1 << 20
 
 
 class TextEncoder:
@@ -45,23 +49,30 @@ class TextEncoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if not self._by_piece or self._special(text):
-            return self._whole(text)
-        known, pieces = self._known, (LATIN_PIECES if max(text) <= "ÿ" else ANY_PIECES)(text)
-        if new := set(pieces).difference(known):
-            if len(known) > REMEMBERED_PIECES:
-                known.clear()
-                new = set(pieces)
-            new = list(new)
-            for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = np.array(found.ids, self.dtype).tobytes()
-        return b"".join(map(known.__getitem__, pieces))
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text. New pieces of many texts go through the library together."""
+        some, size = [], 0
+        for text in texts:
+            some.append(text or "")
+            size += len(some[-1])
+            if size > TOGETHER:
+                yield from self._encoded(some)
+                some, size = [], 0
+        yield from self._encoded(some)
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        by_piece = [self._by_piece and not self._special(text) for text in texts]
+        pieces = [(LATIN_PIECES if max(text, default="") <= "ÿ" else ANY_PIECES)(text) if pieced else [] for text, pieced in zip(texts, by_piece)]
+        if len(self._known) > REMEMBERED_PIECES:
+            self._known.clear()
+        known, new = self._known, list(set().union(*pieces).difference(self._known))
+        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[piece] = np.array(found.ids, self.dtype).tobytes()
+        return [b"".join(map(known.__getitem__, own)) if pieced else self._whole(text) for text, own, pieced in zip(texts, pieces, by_piece)]
 
 
 @functools.lru_cache(maxsize=2)
 def text_encoder(definition: str, ordinary: bool = False) -> TextEncoder:
     """One encoder per Python worker and tokenizer definition (the JSON text of its file)."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task its own core
     return TextEncoder(definition, ordinary)

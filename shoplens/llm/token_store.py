@@ -154,10 +154,9 @@ def write_token_store(
         for batch in batches:
             sink = sink or files.open_output_stream(f"{folder}/{name}.ids")
             keys.append(batch["key"].to_numpy(np.int64))
-            for one in batch["text"]:
-                ids = encoder.encode(one) + end
-                lengths.append(len(ids) // encoder.dtype.itemsize)
-                sink.write(ids)
+            for ids in encoder.encode(batch["text"]):
+                lengths.append(len(ids) // encoder.dtype.itemsize + 1)
+                sink.write(ids + end)
         if sink:
             sink.close()
             keys = np.concatenate(keys)

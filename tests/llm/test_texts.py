@@ -68,8 +68,9 @@ def test_encoder_gives_the_tokenizers_ids():
     encoder, plain = TextEncoder(definition), Tokenizer.from_str(definition)
     spaces = "a\x85b\xa0c\x1cd e \t\n  f   "
     texts = ["It's we'LL they'll ", "x" * 5000, "Größe ½ ª² ×÷ 1234", "東京 ١٢٣ 🙂!", "a<|endoftext|>b", spaces, "'s'd'", "\n\n x"]
-    for text in texts * 2:
-        assert np.frombuffer(encoder.encode(text), "<u2").tolist() == plain.encode(text, add_special_tokens=False).ids
+    for text, ids in zip(texts * 2, encoder.encode(texts * 2), strict=True):
+        assert np.frombuffer(ids, "<u2").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert list(encoder.encode([None, ""])) == [b"", b""]
 
 
 def test_token_store_gives_back_all_documents(spark, odd_rows, tmp_path):
