@@ -205,7 +205,8 @@ def other_words(parts: DataFrame, frequent: Lookup, pairs: np.ndarray) -> DataFr
             score += np.bincount(word * (CLASSES + 1) + near[rare], minlength=len(names) * (CLASSES + 1)).reshape(-1, CLASSES + 1) @ table
         return {"word": words[names], "class": score.argmax(1), "n": n}
 
-    votes = each_part(parts, vote, "word long, class long, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
+    # Dealt by word at once, so that neither of the two groupings needs another shuffle.
+    votes = each_part(parts, vote, "word long, class long, n long").repartition("word").groupBy("word", "class").agg(F.sum("n").alias("n"))
     return votes.groupBy("word").agg(F.max_by("class", F.struct("n", "class")).alias("class"), F.sum("n").alias("n"))
 
 
@@ -255,7 +256,7 @@ def score_texts(docs: DataFrame, key: str, text: str, learn: str) -> DataFrame:
         frequent_words = spark.createDataFrame(frequent[["word"]], "word long")
         used = parts.select(F.col("part").alias("of"), F.explode("words").alias("word")).join(F.broadcast(frequent_words), "word", "left_anti").join(rare, "word")
         schema = "key string, learn boolean, n_tokens long, n_known long, base_score double, share double, classes binary"
-        texts = work.stage(parts.groupBy("part").cogroup(used.groupBy("of")).applyInPandas(score, schema))
+        texts = work.stage(parts.drop("counts").groupBy("part").cogroup(used.groupBy("of")).applyInPandas(score, schema))
 
         def steps(sequences: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             """Which text each known word is of, and the pair of classes that it ends."""
