@@ -34,7 +34,7 @@ ROUNDS = 10
 #: Tasks that move words at the same time. With many more, each would know too little of the others' moves.
 EXCHANGE_TASKS = 8
 #: Texts are read in parts of so many chunks. Each part lists its distinct words once.
-PART_CHUNKS = 4
+PART_CHUNKS = 6
 #: Stands for the end of a text among the hashes of words.
 END = 1
 
@@ -195,15 +195,18 @@ def other_words(parts: DataFrame, frequent: Lookup, pairs: np.ndarray) -> DataFr
     after, before = (np.log((p[:CLASSES] + 0.1) / (p[:CLASSES].sum(1, keepdims=True) + 0.1)).T for p in (pairs, pairs.T))
 
     def vote(words: np.ndarray, tokens: np.ndarray, learned: np.ndarray) -> dict:
-        of_word = known.value.of(words, OTHER)
-        classes = of_word[tokens]
+        classes = known.value.of(words, OTHER)[tokens]
+        following, previous = np.where(words[tokens] == END, OTHER, np.roll(classes, -1)), np.roll(classes, 1)
         rare = np.flatnonzero(learned & (classes == OTHER))
-        names, word, n = np.unique(tokens[rare], return_inverse=True, return_counts=True)
-        following = np.where(words[tokens] == END, OTHER, np.roll(classes, -1))
-        score = 0
-        for near, table in ((following, after), (np.roll(classes, 1), before)):
-            score += np.bincount(word * (CLASSES + 1) + near[rare], minlength=len(names) * (CLASSES + 1)).reshape(-1, CLASSES + 1) @ table
-        return {"word": words[names], "class": score.argmax(1), "n": n}
+        rare = rare[np.argsort(tokens[rare], kind="stable")]
+        names, starts, n = np.unique(tokens[rare], return_index=True, return_counts=True)
+        best = [np.zeros(0, np.int64)]
+        for at in range(0, len(names), 1 << 14):  # so many words at once
+            sizes, width = n[at : at + (1 << 14)], CLASSES + 1
+            places, rows = rare[starts[at] :][: sizes.sum()], np.repeat(np.arange(len(sizes)), sizes) * width
+            near = (np.bincount(rows + side[places], minlength=len(sizes) * width).reshape(-1, width) for side in (following, previous))
+            best.append(sum(counts @ table for counts, table in zip(near, (after, before))).argmax(1))
+        return {"word": words[names], "class": np.concatenate(best), "n": n}
 
     # Dealt by word at once, so that neither of the two groupings needs another shuffle.
     votes = each_part(parts, vote, "word long, class long, n long").repartition("word").groupBy("word", "class").agg(F.sum("n").alias("n"))
@@ -243,8 +246,7 @@ def score_texts(docs: DataFrame, key: str, text: str, learn: str) -> DataFrame:
             words, lengths = part["words"][0], part["lengths"][0]
             tokens, starts = np.frombuffer(part["tokens"][0], "<i4"), np.cumsum(lengths) - lengths
             group, n = (lookup.of(words, missing) for lookup, missing in zip(known.value, (OTHER, 0)))
-            place = np.searchsorted(words, others["word"])
-            group[place], n[place] = others["class"], others["n"]
+            group[others["place"]], n[others["place"]] = others["class"], others["n"]
             with np.errstate(divide="ignore"):
                 share = np.where(n > 0, np.log10(n) - np.log10(np.append(sizes, 1))[group] + np.log10(1 - 10.0**unseen), unseen)
             return pd.DataFrame({
@@ -254,7 +256,8 @@ def score_texts(docs: DataFrame, key: str, text: str, learn: str) -> DataFrame:
             })
 
         frequent_words = spark.createDataFrame(frequent[["word"]], "word long")
-        used = parts.select(F.col("part").alias("of"), F.explode("words").alias("word")).join(F.broadcast(frequent_words), "word", "left_anti").join(rare, "word")
+        used = parts.select(F.col("part").alias("of"), F.posexplode("words").alias("place", "word"))
+        used = used.join(F.broadcast(frequent_words), "word", "left_anti").join(rare, "word").drop("word")
         schema = "key string, learn boolean, n_tokens long, n_known long, base_score double, share double, classes binary"
         texts = work.stage(parts.drop("counts").groupBy("part").cogroup(used.groupBy("of")).applyInPandas(score, schema))
 
