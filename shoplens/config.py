@@ -41,6 +41,10 @@ CSV_NA_VALUES = (
 # Target table: name, and the maximum character length of each text column.
 DIM_TABLE = "dim_customers"
 DIM_REJECTS_TABLE = "dim_customers_rejects"
+FACTS_TABLE = "fact_orders"
+#: Facts that found no customer in the dimension at the last load.
+FACTS_ALONE_TABLE = "fact_orders_without_customer"
+DEMAND_TABLE = "demand_forecast"
 KEY_LENGTH = 16
 TEXT_LIMITS = {
     "customer_key": 16,

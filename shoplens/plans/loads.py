@@ -4,17 +4,23 @@ and CSV export/ingest. Each job writes, then returns the written data read back.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.config import DIM_REJECTS_TABLE, DIM_TABLE
-from shoplens.operators.cleaning import CUSTOMER_COLUMNS
+from shoplens.config import DEMAND_TABLE, DIM_REJECTS_TABLE, DIM_TABLE, FACTS_ALONE_TABLE, FACTS_TABLE
+from shoplens.functions.hashing import mask_id
+from shoplens.operators import demand, erasure, facts
+from shoplens.operators.cleaning import CUSTOMER_COLUMNS, account_locations
 from shoplens.operators.dimension import customer_dimension, dimension_for_batch, utc_now_text
+from shoplens.schemas import INPUTS
 from shoplens.session import scratch_path
 from shoplens.sinks import catalog, csv, jdbc
-from shoplens.sources.csv import read_csv_inputs
-from shoplens.sources.tables import read_input, read_inputs
+from shoplens.sources.csv import infer_csv_types, read_csv, read_csv_input, read_csv_inputs
+from shoplens.sources.tables import ORDER_COLUMN, read_input, read_inputs
+
+log = logging.getLogger(__name__)
 
 
 def refresh_customer_dimension(
@@ -89,6 +95,97 @@ def csv_ingest_orders(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return read_csv_inputs(spark, paths)["orders"]
 
 
+def ingest_order_exports(spark: SparkSession, pattern: str) -> DataFrame:
+    """All order exports that a path pattern matches as one table, each read by its own header. ``source_file``
+    names the file of each row. A pattern that matches no file is an error."""
+    return read_csv_input(spark, pattern, "orders", file_column="source_file")
+
+
+def infer_csv_inputs(spark: SparkSession, paths: dict[str, str]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Read the three inputs from headed CSV files without a declared schema.
+
+    Returns a report with one row per column (table_name, column_name, inferred_type, missing) and the inputs with the
+    types found. Only which columns are times is taken as known.
+    """
+    report, inputs = [], {}
+    for name, (table, declared) in INPUTS.items():
+        times = [f.name for f in declared.fields if f.dataType.typeName() == "timestamp_ntz"]
+        schema, missing = infer_csv_types(spark, paths[name], times)
+        inputs[name] = read_csv(spark, paths[name], schema)
+        report += [(table, f.name, f.dataType.simpleString(), missing[f.name]) for f in schema.fields]
+    return spark.createDataFrame(report, "table_name string, column_name string, inferred_type string, missing long"), inputs
+
+
+def load_order_facts(spark: SparkSession, source_dir: str, table: str = FACTS_TABLE, members: str = DIM_TABLE) -> DataFrame:
+    """Replace all rows of the order fact table and return them.
+
+    Facts whose customer is not in the dimension ``members`` go to ``fact_orders_without_customer`` as well, if there is a dimension.
+    """
+    orders, customers = (read_input(spark, source_dir, name, with_order=True) for name in ("orders", "customers"))
+    written = catalog.replace_table(spark, facts.order_facts(customers, orders, read_input(spark, source_dir, "payments")), table)
+    loaded = spark.table(table)
+    if spark.catalog.tableExists(members):
+        alone = catalog.replace_table(spark, facts.facts_without_member(loaded, spark.table(members)), FACTS_ALONE_TABLE)
+        log.info("%s: %d facts, %d without a row in %s", table, written, alone, members)
+    return loaded
+
+
+def add_placeholder_members(spark: SparkSession, source_dir: str, table: str = DIM_TABLE) -> DataFrame:
+    """Add a row with the key alone for each account that has orders but no customer record, and return the table."""
+    customers, orders = (read_input(spark, source_dir, name) for name in ("customers", "orders"))
+    catalog.append_with_defaults(spark, facts.missing_members(customers, orders, spark.table(table)), table)
+    return spark.table(table)
+
+
+def erase_persons(
+    spark: SparkSession, source_dir: str, persons: DataFrame, target_dir: str, table: str = DIM_TABLE, rejects_table: str = DIM_REJECTS_TABLE
+) -> DataFrame:
+    """Erase ``persons`` (a customer_unique_id column) from the raw records and from the published dimension.
+
+    Cleaned copies of the customer and order records are written to ``target_dir`` in their stored order, so that a
+    refresh from there gives the same dimension. The persons' orders lose their account id and stay otherwise. Returns the rows
+    before and after, deleted and blanked, per table.
+    """
+    customers, orders = (read_input(spark, source_dir, name, with_order=True) for name in ("customers", "orders"))
+    listed = persons.select("customer_unique_id").where(F.col("customer_unique_id").isNotNull()).distinct()
+    cleaned = {
+        "shop_customers": erasure.without_persons(customers, listed).withColumn("blanked", F.lit(False)),
+        "shop_orders": erasure.without_accounts(orders, erasure.orphaned_accounts(customers, listed)),
+    }
+    report = []
+    for (name, rows), source in zip(cleaned.items(), (customers, orders)):
+        rows, staged = catalog.stage(spark, rows, f"{name}-erasure")
+        # Files are named in the order of the ranges.
+        rows.repartitionByRange(ORDER_COLUMN).sortWithinPartitions(ORDER_COLUMN).drop(ORDER_COLUMN, "blanked").write.parquet(f"{target_dir}/{name}.parquet")
+        after, blanked = rows.agg(F.count(F.lit(1)), F.count_if("blanked")).first()
+        before = source.count()
+        report.append((name, before, before - after, blanked, after))
+        catalog.drop_staged(spark, staged)
+    keys = listed.select(mask_id("customer_unique_id").alias("customer_key"))
+    if spark.catalog.tableExists(rejects_table):
+        catalog.delete_keys(spark, keys, rejects_table)
+    deleted = catalog.delete_keys(spark, keys, table)
+    after = spark.table(table).count()
+    report.append((table, after + deleted, deleted, 0, after))
+    return spark.createDataFrame(report, "table_name string, rows_before long, rows_deleted long, rows_blanked long, rows_after long")
+
+
+def weekly_demand_forecast(spark: SparkSession, source_dir: str, table: str = DEMAND_TABLE, weeks: int = 8) -> DataFrame:
+    """Forecast the weekly orders per state and write them to ``table``, from the week of the latest purchase on.
+
+    Returns the forecast that would have been made ``weeks`` weeks earlier, beside the orders that came, to show how far it can be trusted.
+    """
+    orders = read_input(spark, source_dir, "orders")
+    history = demand.weekly_orders(orders, account_locations(read_input(spark, source_dir, "customers", with_order=True)))
+    history, _ = catalog.stage(spark, history, "weekly-orders")
+    now = history.agg(F.max("week")).first()[0] or _dt.date(1970, 1, 5)
+    catalog.replace_table(spark, demand.forecast_demand(history, now, weeks), table)
+    tested = demand.forecast_demand(history, now - _dt.timedelta(weeks=weeks), weeks).alias("f")
+    same = (F.col("f.week") == F.col("h.week")) & F.col("f.customer_state").eqNullSafe(F.col("h.customer_state"))
+    found = tested.join(history.alias("h"), same, "left")
+    return found.select("f.week", "f.customer_state", F.coalesce("orders", F.lit(0)).alias("actual_orders"), "predicted_orders")
+
+
 def run_pipeline(
     spark: SparkSession,
     csv_paths: dict[str, str],

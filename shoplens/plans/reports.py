@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import analytics, approx, persons, quality, sampling
+from shoplens.operators import analytics, approx, persons, places, quality, receipts, sampling
 from shoplens.operators.cleaning import CUSTOMER_COLUMNS
 from shoplens.operators.cleaning import dedup_customers as keep_first_person
 from shoplens.plans import core
@@ -260,3 +260,13 @@ def payment_type_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.payment_type_by_segment(
         raw["orders"], raw["payments"], keep_first_person(raw["customers"]), core.customer_stats(spark, source_dir)
     )
+
+
+def standard_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The standard spelling for each spelling of a city, per state."""
+    return places.standard_cities(_locations(spark, source_dir))
+
+
+def instalment_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money received per month from payments by instalments, and what is still to come."""
+    return receipts.instalment_receipts(read_input(spark, source_dir, "orders"), read_input(spark, source_dir, "payments"))

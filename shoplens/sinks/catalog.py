@@ -82,7 +82,12 @@ def _switch(spark: SparkSession, table: str, path: str) -> None:
     before = _location(spark, table)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
     spark.catalog.refreshTable(table)
-    for own in [own for own in _OWN_VERSIONS if own.split(":")[-1] == before.split(":")[-1]]:
+    _drop_own_version(spark, before)
+
+
+def _drop_own_version(spark: SparkSession, path: str) -> None:
+    """Delete a version's folder if this process made it."""
+    for own in [own for own in _OWN_VERSIONS if own.split(":")[-1] == path.split(":")[-1]]:
         drop_staged(spark, own)
         _OWN_VERSIONS.remove(own)
 
@@ -155,6 +160,48 @@ def bulk_append(spark: SparkSession, df: DataFrame, table: str = DIM_TABLE) -> i
     return written
 
 
+def append_with_defaults(spark: SparkSession, df: DataFrame, table: str = DIM_TABLE) -> int:
+    """Append rows that hold only some of the table's columns; the others take their defaults from the table's
+    definition (null without one). Returns the rows written. A column that the table lacks is an error."""
+    unknown = sorted({c.lower() for c in df.columns} - {c.lower() for c in spark.table(table).columns})
+    if unknown:
+        raise ValueError(f"cannot load into {table}: unknown columns {unknown}")
+    # Staged, since the rows may come from the table itself.
+    staged, path = stage(spark, df, f"{table}-append")
+    try:
+        columns = ", ".join(f"`{c}`" for c in df.columns)
+        spark.sql(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {{rows}}", rows=staged)
+        written = staged.count()
+    finally:
+        drop_staged(spark, path)
+    log.info("appended %d rows with defaults to %s", written, table)
+    return written
+
+
+def earlier_versions(spark: SparkSession, table: str) -> list[str]:
+    """The folders beside the table's own that hold former versions of its rows."""
+    current, fs = _fs_path(spark, _location(spark, table))
+    name = table.replace("`", "").split(".")[-1].lower()
+    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(current.getParent(), f"{name}-" + "[0-9a-f]" * 32))
+    return [str(one.getPath()) for one in found if one.getPath().getName() != current.getName()]
+
+
+def delete_keys(spark: SparkSession, keys: DataFrame, table: str, key: str = "customer_key") -> int:
+    """Delete the rows of ``table`` whose ``key`` is in ``keys`` (one column), and return how many went.
+
+    The other rows move to a new version of the table. Of the former versions, this process deletes those that it made. Any
+    others may still hold the deleted rows; the log names them, and ``earlier_versions`` lists them.
+    """
+    rows = spark.table(table)
+    before = rows.count()
+    written = replace_table(spark, rows.join(keys.select(F.col(keys.columns[0]).alias(key)), key, "left_anti").select(*rows.columns), table)
+    for version in earlier_versions(spark, table):
+        _drop_own_version(spark, version)
+    if left := earlier_versions(spark, table):
+        log.warning("former versions of %s, made by other runs, still have to be deleted: %s", table, left)
+    return before - written
+
+
 def drop_staged(spark: SparkSession, path: str) -> None:
     """Remove a folder this module staged in the same run."""
     hadoop_path, fs = _fs_path(spark, path)
@@ -176,9 +223,11 @@ def plain_dimension(rows: DataFrame) -> DataFrame:
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in DIMENSION.fields])
 
 
-def _load_validated(spark: SparkSession, rows: DataFrame, table: str, rejects_table: str, name: str) -> tuple[int, int]:
-    """Stage ``rows`` with the rules each breaks, write the breaking rows to
-    ``rejects_table`` and replace ``table``'s content with the fitting ones.
+def _load_validated(
+    spark: SparkSession, rows: DataFrame, table: str, rejects_table: str, name: str, earlier_rejects: DataFrame | None = None
+) -> tuple[int, int]:
+    """Stage ``rows`` with the rules each breaks, write the breaking rows, after any
+    ``earlier_rejects``, to ``rejects_table`` and replace ``table``'s content with the fitting ones.
 
     The dimension, the duplicate-key check and the per-row rules are computed in one
     job into the staged copy; the rejects and the final insert only scan it.
@@ -188,7 +237,7 @@ def _load_validated(spark: SparkSession, rows: DataFrame, table: str, rejects_ta
         rejects = staged.where(F.size(VIOLATIONS) > 0).select(
             *DIMENSION_COLUMNS, F.explode(VIOLATIONS).alias("_v")
         ).select(*DIMENSION_COLUMNS, "_v.rule", "_v.value_length")
-        rejected = replace_table(spark, rejects, rejects_table)
+        rejected = replace_table(spark, earlier_rejects.unionByName(rejects) if earlier_rejects else rejects, rejects_table)
         fitting = staged.where(F.size(VIOLATIONS) == 0).select(*DIMENSION_COLUMNS)
         written = replace_table(spark, fitting, table)
     finally:
@@ -250,7 +299,7 @@ def upsert_dimension(
     rejects_table: str = DIM_REJECTS_TABLE,
 ) -> LoadReport:
     """Merge ``updates`` into ``table`` by customer_key: matched keys take the new
-    row, new keys are inserted, no existing row is deleted. Repeating the same merge
+    row, new keys are inserted, no existing row is deleted. Rejects of other keys stay. Repeating the same merge
     changes nothing but the load stamp.
 
     Both sides are combined into a staged copy first, since a Parquet table cannot
@@ -260,6 +309,9 @@ def upsert_dimension(
     fresh = updates.select(*DIMENSION_COLUMNS)
     kept = spark.table(table).join(fresh.select("customer_key"), "customer_key", "left_anti")
     merged = kept.select(*DIMENSION_COLUMNS).unionByName(fresh)
-    written, rejected = _load_validated(spark, merged, table, rejects_table, f"{table}-merge")
+    rejects = None
+    if spark.catalog.tableExists(rejects_table):
+        rejects = spark.table(rejects_table).join(fresh.select("customer_key"), "customer_key", "left_anti")
+    written, rejected = _load_validated(spark, merged, table, rejects_table, f"{table}-merge", rejects)
     log.info("merged into %s: %d rows now, %d rejected", table, written, rejected)
     return LoadReport(table=table, rows_written=written, rows_rejected=rejected)

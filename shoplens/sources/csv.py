@@ -1,7 +1,7 @@
 """Headed CSV inputs with declared types.
 
 Headers are normalised (lower case, each space to an underscore) before columns are
-matched by name, so a file may order or spell its headers differently. Fields that
+matched by name, so each file may order and spell its headers in its own way. Fields that
 are empty or one of the usual missing-value markers become null; other text keeps
 its white space, case and leading zeros. Timestamps that do not parse fail the
 query and name the value.
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType, TimestampNTZType
 
 from shoplens.config import CSV_NA_VALUES
 from shoplens.functions.temporal import parse_timestamp_text
@@ -52,36 +52,48 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*normalized_names(df.columns))
 
 
+def _file_headers(raw: DataFrame) -> tuple[list[str], list[tuple]]:
+    """The normalised names of the first file's columns, and for each file its header as written (null
+    without one) and where it holds those columns.
+
+    A folder written as parts may repeat the header in every part or hold it in its first part only, so a
+    file that does not begin with the known names continues the one before it in its folder.
+    """
+    begins = raw.groupBy("_file").agg(F.min_by("_values", "_seq").alias("_first")).orderBy("_file").collect()
+    if not begins:
+        raise ValueError("no header in the CSV input")
+    known = normalized_names([h or "" for h in begins[0]["_first"]])
+    found, folder, places = [], None, None
+    for file, first in begins:
+        names = [(h or "").lower().replace(" ", "_") for h in first]
+        headed = sorted(names) == sorted(known)
+        if headed:
+            folder, places = file.rpartition("/")[0], [names.index(name) for name in known]
+        elif file.rpartition("/")[0] != folder:
+            raise ValueError(f"{file} has no header with the columns {known}")
+        found.append((file, first if headed else None, places))
+    return known, found
+
+
 def _headed_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """All records of the files as text under their normalised header names, header
-    lines removed, with ``_file`` and ``_seq`` giving file order.
-
-    The header is the first record of the first file in name order. A folder written
-    as parts may repeat it at the top of every part, or hold it only in its first
-    part; a file's first record is dropped when it equals the header. The per-file
-    first positions are one row per file, as many as the driver's own file listing,
-    so they are broadcast.
+    """All records of the files as text under their normalised header names, with ``_file`` and
+    ``_seq`` giving file order and ``_name`` the file's name without its folder.
+
+    Each value stands under the name that its own file's header gives it. Records that repeat their
+    file's header are left out. There is one header per file, as many as in the driver's own file
+    listing, so they are broadcast.
     """
     body = spark.read.options(**CSV_OPTIONS).option("header", "false").csv(paths)
-    fields = body.columns
     raw = body.select(
-        *fields,
+        F.array(*body.columns).alias("_values"),
         F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_name").alias("_name"),
         F.monotonically_increasing_id().alias("_seq"),
     )
-    firsts = raw.groupBy("_file").agg(F.min("_seq").alias("_seq")).withColumn("_top", F.lit(True))
-    marked = raw.join(F.broadcast(firsts), ["_file", "_seq"], "left")
-    header_row = marked.where(F.col("_top")).orderBy("_file").select(*fields).first()
-    if header_row is None:
-        raise ValueError(f"no header in {paths}")
-    header = list(header_row)
-    is_header = F.col("_top").isNotNull() & F.lit(True)
-    for name, value in zip(fields, header):
-        is_header = is_header & F.col(name).eqNullSafe(F.lit(value))
-    names = normalized_names([h if h is not None else "" for h in header])
-    return marked.where(~is_header).select(
-        *[F.col(f).alias(n) for f, n in zip(fields, names)], "_file", "_seq"
-    )
+    names, headers = _file_headers(raw)
+    by_file = spark.createDataFrame(headers, "_file string, _header array<string>, _places array<int>")
+    data = raw.join(F.broadcast(by_file), "_file").where(~F.col("_values").eqNullSafe(F.col("_header")))
+    return data.select(*[F.get("_values", F.col("_places")[k]).alias(n) for k, n in enumerate(names)], "_file", "_name", "_seq")
 
 
 def _missing_to_null(c):
@@ -93,13 +105,17 @@ def read_csv(
     paths: str | Sequence[str],
     schema: StructType | None = None,
     with_order: bool = False,
+    file_column: str | None = None,
 ) -> DataFrame:
-    """Read headed CSV text. Without ``schema`` every column is text, under its
-    normalised header and with missing values as they are written."""
+    """Read headed CSV text from files, folders or path patterns; a path or pattern that matches nothing is an error.
+
+    Columns are matched by each file's own header. Without ``schema`` every column is text, under its normalised
+    header and with missing values as they are written. ``file_column`` names a column for the name of each row's file.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = _headed_records(spark, paths)
     if schema is None:
-        return raw.drop("_file", "_seq")
+        return raw.drop("_file", "_name", "_seq")
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV input lacks columns {missing}")
@@ -118,6 +134,8 @@ def read_csv(
                 )
             ).cast(f.dataType)
         cols.append(value.alias(f.name))
+    if file_column:
+        cols.append(F.col("_name").alias(file_column))
     if with_order:
         # Multi-line CSV files are read whole, one after another within a task, so the
         # file and the id that grows within a task together follow file order.
@@ -131,10 +149,43 @@ def read_csv(
     return raw.select(*cols)
 
 
-def read_csv_input(spark: SparkSession, path: str, logical: str, with_order: bool = False) -> DataFrame:
+#: Column types in the order in which they are tried, with the texts that fit each.
+INFERRED_TYPES = (
+    (BooleanType(), r"\A(True|TRUE|true|False|FALSE|false)\z"),
+    (LongType(), r"\A[+-]?[0-9]+\z"),
+    (DoubleType(), r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"),
+)
+
+
+def infer_csv_types(
+    spark: SparkSession, paths: str | Sequence[str], times: Sequence[str] = ()
+) -> tuple[StructType, dict[str, int]]:
+    """The type of each column of headed CSV text and its number of missing values.
+
+    A type is the first of boolean, bigint and double that all of a column's values fit, else string. One aggregate
+    over all values finds it, so neither their order nor the files they stand in matter. A column without
+    values is a string. The columns in ``times`` are timestamps, whatever they hold.
+    """
+    raw = read_csv(spark, paths)
+    checks = []
+    for name in raw.columns:
+        text = _missing_to_null(F.col(f"`{name}`"))
+        fits = [F.every(F.when(text.isNotNull(), text.rlike(pattern) & text.try_cast(kind).isNotNull())) for kind, pattern in INFERRED_TYPES]
+        checks.append(F.struct(F.count_if(text.isNull()).alias("missing"), F.array(*fits).alias("fits")).alias(name))
+    schema, missing = StructType(), {}
+    for name, found in raw.agg(*checks).first().asDict().items():
+        fitting = [kind for (kind, _), fits in zip(INFERRED_TYPES, found["fits"]) if fits]
+        schema.add(name, TimestampNTZType() if name in times else (fitting or [StringType()])[0])
+        missing[name] = found["missing"]
+    return schema, missing
+
+
+def read_csv_input(
+    spark: SparkSession, path: str, logical: str, with_order: bool = False, file_column: str | None = None
+) -> DataFrame:
     """Read one raw input from CSV with its declared types."""
     _, schema = INPUTS[logical]
-    return read_csv(spark, path, schema, with_order=with_order)
+    return read_csv(spark, path, schema, with_order, file_column)
 
 
 def read_csv_inputs(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:

@@ -8,7 +8,6 @@ the order is the same however the files are split into tasks.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoplens.schemas import INPUTS
+from shoplens.session import path_exists
 
 ORDER_COLUMN = "src_ord"
 
@@ -59,18 +59,18 @@ def read_table(
     return out
 
 
-def input_path(source_dir: str, name: str) -> str:
-    """Path of a stored table inside a source folder: ``<dir>/<name>.parquet`` or ``<dir>/<name>``."""
-    candidate = os.path.join(source_dir, f"{name}.parquet")
-    if os.path.exists(candidate) or "://" in source_dir:
-        return candidate
-    return os.path.join(source_dir, name)
+def input_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Path of a stored table inside a source folder: ``<dir>/<name>.parquet``, or ``<dir>/<name>`` where only that
+    exists. ``source_dir`` may be a pattern for several folders."""
+    folder = source_dir.rstrip("/")
+    plain = f"{folder}/{name}"
+    return plain if path_exists(spark, plain) and not path_exists(spark, f"{plain}.parquet") else f"{plain}.parquet"
 
 
 def read_input(spark: SparkSession, source_dir: str, logical: str, with_order: bool = False) -> DataFrame:
     """Read one raw input (``customers``, ``orders`` or ``payments``) with its declared types."""
     table, schema = INPUTS[logical]
-    return read_table(spark, input_path(source_dir, table), schema, with_order=with_order)
+    return read_table(spark, input_path(spark, source_dir, table), schema, with_order=with_order)
 
 
 def read_inputs(spark: SparkSession, source_dir: str, customers_order: bool = True) -> dict[str, DataFrame]:

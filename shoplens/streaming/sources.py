@@ -22,7 +22,7 @@ def stream_input(
     the file. A table stored as one file is streamed from its folder through a file
     name filter, since a stream source reads folders."""
     table, schema = INPUTS[logical]
-    path = input_path(source_dir, table)
+    path = input_path(spark, source_dir, table)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -40,6 +40,11 @@ def medium_dir():
     return sf_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return sf_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(DATA_ROOT, "odd")
