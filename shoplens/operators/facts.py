@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.hashing import mask_id
@@ -22,6 +22,12 @@ def latest_orders(orders: DataFrame, order_col: str = ORDER_COLUMN) -> DataFrame
     return known.where(F.col("_nth") == 1).drop("_nth", order_col)
 
 
+def carrier_time() -> Column:
+    """When an order was handed to the carrier, from its text; null unless that is a valid date with a valid time."""
+    text = F.col("order_delivered_carrier_date")
+    return F.when((F.length(text) > len("YYYY-MM-DD")) & valid_date_prefix(text).isNotNull(), text.try_cast("timestamp_ntz"))
+
+
 def order_facts(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per order with its person's key, its times and what was paid for it.
 
@@ -33,8 +39,6 @@ def order_facts(customers: DataFrame, orders: DataFrame, payments: DataFrame) ->
     paid = payments.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         exact_sum("payment_value").alias("order_value"), F.count(F.lit(1)).alias("payments")
     )
-    carrier, promised = F.col("order_delivered_carrier_date"), F.col("order_estimated_delivery_date")
-    has_time = F.length(carrier) > len("YYYY-MM-DD")
     purchased = F.col("order_purchase_timestamp")
     return latest_orders(orders).join(persons, "customer_id", "left").join(paid, "order_id", "left").select(
         "order_id",
@@ -42,9 +46,9 @@ def order_facts(customers: DataFrame, orders: DataFrame, payments: DataFrame) ->
         "order_status",
         purchased.alias("purchased_at"),
         F.col("order_approved_at").alias("approved_at"),
-        F.when(has_time & valid_date_prefix(carrier).isNotNull(), carrier.try_cast("timestamp_ntz")).alias("carrier_at"),
+        carrier_time().alias("carrier_at"),
         F.col("order_delivered_customer_date").alias("delivered_at"),
-        valid_date_prefix(promised).alias("promised_day"),
+        valid_date_prefix("order_estimated_delivery_date").alias("promised_day"),
         "order_value",
         F.coalesce("payments", F.lit(0)).cast("long").alias("payments"),
         F.trunc(purchased, "month").alias("purchase_month"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import analytics, approx, persons, places, quality, receipts, sampling
+from shoplens.operators import analytics, approx, persons, places, quality, receipts, sampling, transit
 from shoplens.operators.cleaning import CUSTOMER_COLUMNS
 from shoplens.operators.cleaning import dedup_customers as keep_first_person
 from shoplens.plans import core
@@ -270,3 +270,13 @@ def standard_cities(spark: SparkSession, source_dir: str) -> DataFrame:
 def instalment_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Money received per month from payments by instalments, and what is still to come."""
     return receipts.instalment_receipts(read_input(spark, source_dir, "orders"), read_input(spark, source_dir, "payments"))
+
+
+def repurchase_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of buyers who order again within so many days."""
+    return persons.repurchase_curve(read_input(spark, source_dir, "orders"), _locations(spark, source_dir))
+
+
+def parcels_in_transit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parcels handed over, arrived and under way per day and customer state."""
+    return transit.parcels_in_transit(read_input(spark, source_dir, "orders", with_order=True), _locations(spark, source_dir))

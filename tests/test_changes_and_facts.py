@@ -17,7 +17,7 @@ from shoplens.schemas import DIMENSION_COLUMNS
 from shoplens.sinks import catalog
 from shoplens.sources.csv import infer_csv_types, read_csv
 from shoplens.sources.tables import read_inputs
-from tests.oracle import assert_matches_sql, rows_of
+from tests.oracle import assert_matches_sql, duck, rows_of
 
 VALUES = DIMENSION_COLUMNS[1:11]
 
@@ -92,11 +92,20 @@ def test_facts_match_sql_and_replace_earlier_ones(spark, loaded):
     assert spark.catalog.tableExists(FACTS_TABLE)
 
 
-@pytest.mark.parametrize("name", ["standard_cities", "instalment_receipts"])
+@pytest.mark.parametrize("name", ["standard_cities", "instalment_receipts", "parcels_in_transit"])
 def test_reports_match_sql(spark, source, name):
     assert_matches_sql(getattr(reports, name)(spark, source), reference_sql(name), source)
 
 
+def test_repurchase_curve_matches_sql(spark, source):
+    """The shares are products of many factors, so their last digits depend on the order of multiplication."""
+    found = sorted(map(tuple, reports.repurchase_curve(spark, source).collect()))
+    want = sorted(duck(source).sql(reference_sql("repurchase_curve")).fetchall())
+    assert [row[:3] for row in found] == [row[:3] for row in want]
+    shares = [row[3] for row in found]
+    assert shares == pytest.approx([row[3] for row in want], rel=1e-10) and shares == sorted(shares)
+
+
 def test_placeholders_take_the_tables_defaults_once(spark, loaded):
     before = rows_of(spark.table(DIM_TABLE).collect())
     after = rows_of(loads.add_placeholder_members(spark, loaded).collect())
