@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shoplens.llm.storage import file_system, staged
+from shoplens.session import path_exists
 
 #: Bytes that are searched at once; a multiple of every id width.
 BLOCK_BYTES = 1 << 24
@@ -21,7 +22,7 @@ def count_tokens(spark: SparkSession, files: str, end_id: int, width: int = 2, b
 
     ``files`` is a path or pattern. Returns one row per document: file, nth (from 0 in its file), start (ids before
     it in its file), n_tokens (its end id included) and complete (false for ids after a file's last
-    end id). Empty files give no rows.
+    end id). Empty files, and a pattern without any, give no rows.
 
     Blocks are searched on their own, in parallel within a file too. A running maximum over the
     blocks' last end ids then tells where the first document of each block began, and a running sum
@@ -40,7 +41,9 @@ def count_tokens(spark: SparkSession, files: str, end_id: int, width: int = 2, b
                 ends = np.append(ends, total) if unfinished else ends
                 yield pd.DataFrame({"file": [file], "at": [at], "ends": [ends.astype(np.int64)], "unfinished": [unfinished]})
 
-    listed = spark.read.format("binaryFile").load(files).select(F.col("path").alias("file"), "length").filter(F.col("length") >= width)
+    listed = spark.createDataFrame([], "file string, length long")
+    if path_exists(spark, files):
+        listed = spark.read.format("binaryFile").load(files).select(F.col("path").alias("file"), "length").filter(F.col("length") >= width)
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(block_bytes).cast("long"))
     blocks = listed.select("file", "length", F.explode(starts).alias("at")).repartition("file", "at")
     found = staged(blocks.mapInPandas(search, "file string, at long, ends array<long>, unfinished boolean"), "block-ends")

@@ -188,3 +188,7 @@ def test_toxicity_of_odd_rows(spark, odd_rows):
     for known in (labels, labels.limit(0)):
         machine = learn_toxicity(odd_rows, known)
         assert odd_rows.select(toxicity_scorer(spark, machine)("text").alias("s")).filter("s BETWEEN 0 AND 0.5").count() == odd_rows.count()
+
+
+def test_no_token_files_give_no_counts(spark, tmp_path):
+    assert count_tokens(spark, f"{tmp_path}/*.ids", 2).count() == 0
