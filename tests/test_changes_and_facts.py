@@ -135,6 +135,18 @@ def test_changes_lead_from_the_old_version_to_the_new(spark, loaded):
         assert row.changed_columns == ",".join(c for c in VALUES if old[row.customer_key][c] != new[row.customer_key][c])
 
 
+def test_a_merge_keeps_the_rejects_of_other_persons(spark, medium_dir):
+    spark.sql(f"DROP TABLE IF EXISTS {DIM_TABLE}")
+    table = loads.refresh_customer_dimension(spark, medium_dir)
+    first, second = (r.customer_key for r in table.orderBy("customer_key").limit(2).collect())
+    # Made up for this test: both persons were rejected before, and a new row for the first one is too long.
+    marked = table.where(F.col("customer_key").isin(first, second)).select("*", F.lit("earlier").alias("rule"), F.lit(1).alias("value_length"))
+    catalog.replace_table(spark, marked, DIM_REJECTS_TABLE)
+    catalog.upsert_dimension(spark, catalog.plain_dimension(table).where(F.col("customer_key") == first).withColumn("zip_code", F.lit("0" * 11)))
+    left = {(r.customer_key, r.rule) for r in spark.table(DIM_REJECTS_TABLE).collect()}
+    assert (second, "earlier") in left and (first, "earlier") not in left and {key for key, _ in left} == {first, second}
+
+
 def test_erased_persons_leave_no_trace(spark, loaded, tmp_path):
     raw = read_inputs(spark, loaded)
     persons = raw["customers"].where(F.sha2("customer_unique_id", 256).startswith("0")).select("customer_unique_id")
