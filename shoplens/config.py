@@ -45,6 +45,8 @@ FACTS_TABLE = "fact_orders"
 #: Facts that found no customer in the dimension at the last load.
 FACTS_ALONE_TABLE = "fact_orders_without_customer"
 DEMAND_TABLE = "demand_forecast"
+#: The orders taken up from export files.
+RAW_ORDERS_TABLE = "raw_orders"
 KEY_LENGTH = 16
 TEXT_LIMITS = {
     "customer_key": 16,

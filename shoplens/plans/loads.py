@@ -9,15 +9,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.config import DEMAND_TABLE, DIM_REJECTS_TABLE, DIM_TABLE, FACTS_ALONE_TABLE, FACTS_TABLE
+from shoplens.config import DEMAND_TABLE, DIM_REJECTS_TABLE, DIM_TABLE, FACTS_ALONE_TABLE, FACTS_TABLE, RAW_ORDERS_TABLE
 from shoplens.functions.hashing import mask_id
-from shoplens.operators import demand, erasure, facts
+from shoplens.operators import demand, disclosure, erasure, facts
 from shoplens.operators.cleaning import CUSTOMER_COLUMNS, account_locations
 from shoplens.operators.dimension import customer_dimension, dimension_for_batch, utc_now_text
 from shoplens.schemas import INPUTS
 from shoplens.session import scratch_path
-from shoplens.sinks import catalog, csv, jdbc
+from shoplens.sinks import catalog, csv, file_loads, guard, jdbc
 from shoplens.sources.csv import infer_csv_types, read_csv, read_csv_input, read_csv_inputs
+from shoplens.sources.jdbc import read_jdbc_input
 from shoplens.sources.tables import ORDER_COLUMN, read_input, read_inputs
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,54 @@ def refresh_customer_dimension(
     return spark.table(table)
 
 
+def guarded_refresh(
+    spark: SparkSession,
+    raw: dict[str, DataFrame],
+    limit: float = 0.1,
+    table: str = DIM_TABLE,
+    rejects_table: str = DIM_REJECTS_TABLE,
+    run_time: str | _dt.datetime | None = None,
+) -> list[guard.Comparison]:
+    """The whole job over opened inputs, unless the new rows differ too much from the published ones.
+
+    A missing export or one delivered twice changes the persons, orders or revenue by more than the share ``limit``. The job then
+    leaves ``table`` as it is and raises ``LoadRefused``, which names those measures. Returns the comparisons otherwise.
+    """
+    compared: list[guard.Comparison] = []
+
+    def accept(rows: DataFrame) -> None:
+        compared.extend(guard.compare(spark.table(table), rows, limit))
+        if not all(c.within_limit for c in compared):
+            raise guard.LoadRefused(table, limit, compared)
+
+    catalog.refresh_dimension(spark, raw, table, rejects_table, run_time, accept)
+    return compared
+
+
+def refresh_from_database(
+    spark: SparkSession,
+    url: str,
+    options: dict[str, str] | None = None,
+    table: str = DIM_TABLE,
+    rejects_table: str = DIM_REJECTS_TABLE,
+    run_time: str | _dt.datetime | None = None,
+) -> DataFrame:
+    """The whole job with its inputs read from the database at ``url``; ``options`` carries credentials and the driver class.
+
+    The source tables are named like the stored inputs and number their rows in ``row_no``. Each is read once, to its end, before the
+    dimension is built, so a table that is missing or breaks off leaves ``table`` as it was.
+    """
+    staged = {}
+    try:
+        for name in INPUTS:
+            staged[name] = catalog.stage(spark, read_jdbc_input(spark, url, options, name), f"{name}-from-database")
+        catalog.refresh_dimension(spark, {name: rows for name, (rows, _) in staged.items()}, table, rejects_table, run_time)
+    finally:
+        for _, path in staged.values():
+            catalog.drop_staged(spark, path)
+    return spark.table(table)
+
+
 def merge_new_orders(
     spark: SparkSession,
     source_dir: str,
@@ -101,6 +150,11 @@ def ingest_order_exports(spark: SparkSession, pattern: str) -> DataFrame:
     return read_csv_input(spark, pattern, "orders", file_column="source_file")
 
 
+def load_changed_exports(spark: SparkSession, pattern: str, table: str = RAW_ORDERS_TABLE) -> DataFrame:
+    """Bring ``table`` up to date with the order exports that a path pattern matches, and return what was done with each file."""
+    return file_loads.load_changed_files(spark, pattern, "orders", table)
+
+
 def infer_csv_inputs(spark: SparkSession, paths: dict[str, str]) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Read the three inputs from headed CSV files without a declared schema.
 
@@ -170,6 +224,18 @@ def erase_persons(
     return spark.createDataFrame(report, "table_name string, rows_before long, rows_deleted long, rows_blanked long, rows_after long")
 
 
+def export_person_data(spark: SparkSession, source_dir: str, persons: DataFrame, target_dir: str, table: str = DIM_TABLE) -> DataFrame:
+    """Write everything stored about ``persons`` (a customer_unique_id column) to ``target_dir``, one folder per person.
+
+    The folders hold the persons' customer, order and payment records and their rows of the dimension ``table``. Returns the raw records,
+    one row per person and stored row, as comma-separated lines.
+    """
+    raw = read_inputs(spark, source_dir)
+    records = disclosure.person_records(persons, raw["customers"], raw["orders"], raw["payments"])
+    disclosure.write_by_person(records.unionByName(disclosure.member_records(persons, spark.table(table), table)), target_dir)
+    return records.drop("named")
+
+
 def weekly_demand_forecast(spark: SparkSession, source_dir: str, table: str = DEMAND_TABLE, weeks: int = 8) -> DataFrame:
     """Forecast the weekly orders per state and write them to ``table``, from the week of the latest purchase on.
 

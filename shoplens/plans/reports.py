@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import analytics, approx, persons, places, quality, receipts, sampling, transit
+from shoplens.operators import analytics, anonymity, approx, cleaning, persons, places, quality, receipts, sampling, transit
 from shoplens.operators.cleaning import CUSTOMER_COLUMNS
 from shoplens.operators.cleaning import dedup_customers as keep_first_person
 from shoplens.plans import core
@@ -280,3 +280,9 @@ def repurchase_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 def parcels_in_transit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parcels handed over, arrived and under way per day and customer state."""
     return transit.parcels_in_transit(read_input(spark, source_dir, "orders", with_order=True), _locations(spark, source_dir))
+
+
+def anonymous_dimension(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Customer figures without keys, with places that at least ``k`` persons share."""
+    places = cleaning.clean_locations(core.dedup_customers(spark, source_dir)).withColumnRenamed("customer_zip_code_prefix", "zip_code")
+    return anonymity.anonymous_persons(core.customer_dimension(spark, source_dir), anonymity.place_levels(places, k))

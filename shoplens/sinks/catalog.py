@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -224,21 +225,30 @@ def plain_dimension(rows: DataFrame) -> DataFrame:
 
 
 def _load_validated(
-    spark: SparkSession, rows: DataFrame, table: str, rejects_table: str, name: str, earlier_rejects: DataFrame | None = None
+    spark: SparkSession,
+    rows: DataFrame,
+    table: str,
+    rejects_table: str,
+    name: str,
+    earlier_rejects: DataFrame | None = None,
+    accept: Callable[[DataFrame], None] | None = None,
 ) -> tuple[int, int]:
     """Stage ``rows`` with the rules each breaks, write the breaking rows, after any
     ``earlier_rejects``, to ``rejects_table`` and replace ``table``'s content with the fitting ones.
+    ``accept`` sees the fitting rows before anything is replaced, and may raise an error to keep it all as it is.
 
     The dimension, the duplicate-key check and the per-row rules are computed in one
     job into the staged copy; the rejects and the final insert only scan it.
     """
     staged, path = stage(spark, flag_violations(plain_dimension(rows)), name)
     try:
+        fitting = staged.where(F.size(VIOLATIONS) == 0).select(*DIMENSION_COLUMNS)
+        if accept:
+            accept(fitting)
         rejects = staged.where(F.size(VIOLATIONS) > 0).select(
             *DIMENSION_COLUMNS, F.explode(VIOLATIONS).alias("_v")
         ).select(*DIMENSION_COLUMNS, "_v.rule", "_v.value_length")
         rejected = replace_table(spark, earlier_rejects.unionByName(rejects) if earlier_rejects else rejects, rejects_table)
-        fitting = staged.where(F.size(VIOLATIONS) == 0).select(*DIMENSION_COLUMNS)
         written = replace_table(spark, fitting, table)
     finally:
         drop_staged(spark, path)
@@ -250,15 +260,17 @@ def full_refresh_load(
     dimension: DataFrame,
     table: str = DIM_TABLE,
     rejects_table: str = DIM_REJECTS_TABLE,
+    accept: Callable[[DataFrame], None] | None = None,
 ) -> LoadReport:
     """Replace the whole content of ``table`` with the fitting rows of ``dimension``.
 
     Creates the table when absent. Rows are validated on a staged copy before the
     target is touched; the rows that break the definition are written to
-    ``rejects_table``. Any failure leaves the target as it was. Returns the rows written and rejected.
+    ``rejects_table``. Any failure leaves the target as it was, and so does an error that ``accept`` raises on
+    seeing the fitting rows. Returns the rows written and rejected.
     """
     create_dimension_table(spark, table)
-    written, rejected = _load_validated(spark, dimension, table, rejects_table, f"{table}-staged")
+    written, rejected = _load_validated(spark, dimension, table, rejects_table, f"{table}-staged", accept=accept)
     log.info("refreshed %s: %d rows written, %d rejected", table, written, rejected)
     return LoadReport(table=table, rows_written=written, rows_rejected=rejected)
 
@@ -269,13 +281,14 @@ def refresh_dimension(
     table: str = DIM_TABLE,
     rejects_table: str = DIM_REJECTS_TABLE,
     run_time: str | _dt.datetime | None = None,
+    accept: Callable[[DataFrame], None] | None = None,
 ) -> LoadReport:
     """The whole job over already opened inputs: build the dimension stamped with one
     UTC time read now, fully replace ``table`` and report duplicates removed, table
     shapes and segment counts (small aggregates, gathered on the driver for the log)."""
     run_time = run_time or utc_now_text()
     dim = customer_dimension(raw["customers"], raw["orders"], raw["payments"], run_time=run_time)
-    report = full_refresh_load(spark, dim, table, rejects_table)
+    report = full_refresh_load(spark, dim, table, rejects_table, accept)
     loaded = spark.table(table)
     data = {k: v.drop("src_ord") if "src_ord" in v.columns else v for k, v in raw.items()}
     report.run_time = str(run_time)
