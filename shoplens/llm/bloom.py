@@ -11,6 +11,11 @@ BLOCKS = 1 << 17
 BITS_PER_MEMBER = 4
 
 
+def free_prefix(df: DataFrame) -> str:
+    """A prefix for columns of one's own that no column of ``df`` has, whatever they are called."""
+    return "_" * (1 + max(len(name) for name in df.columns))
+
+
 def _block(value: Column) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(BLOCKS)).cast("int")
 
@@ -26,12 +31,13 @@ def _mask(value: Column) -> Column:
 
 
 def possible_members(df: DataFrame, value: Column, members: DataFrame, name: str) -> DataFrame:
-    """``df`` with the boolean column ``name``: false only where ``value`` is null or surely not in ``members``.
+    """``df`` with the boolean column ``name``, which replaces one of that name: false only where ``value`` is null or surely not in ``members``.
 
     ``members`` has one column, of the type of ``value``. Its nulls are ignored.
     """
-    member = F.col(members.columns[0])
-    blocks = members.filter(member.isNotNull()).groupBy(_block(member).alias("_block")).agg(F.bit_or(_mask(member)).alias("_bits"))
-    joined = df.join(F.broadcast(blocks), _block(value) == F.col("_block"), "left")
-    possible = value.isNotNull() & (F.col("_bits").bitwiseAND(_mask(value)) == _mask(value))
-    return joined.withColumn(name, F.coalesce(possible, F.lit(False))).drop("_block", "_bits")
+    member, own = F.col(members.columns[0]), free_prefix(df)
+    block, bits = F.col(f"{own}block"), F.col(f"{own}bits")
+    blocks = members.filter(member.isNotNull()).groupBy(_block(member).alias(f"{own}block")).agg(F.bit_or(_mask(member)).alias(f"{own}bits"))
+    joined = df.join(F.broadcast(blocks), _block(value) == block, "left")
+    possible = value.isNotNull() & (bits.bitwiseAND(_mask(value)) == _mask(value))
+    return joined.withColumn(name, F.coalesce(possible, F.lit(False))).drop(f"{own}block", f"{own}bits")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.bloom import possible_members
+from shoplens.llm.bloom import free_prefix, possible_members
 
 Rule = tuple[str, str, str]
 
@@ -50,20 +50,20 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule], url:
     Null and repeated list entries change nothing. Every page row is kept, repeated ones too.
     Columns of ``pages`` named like a result column are replaced.
     """
-    results = ("host", "path", "rule", "verdict")
+    results, own = ("host", "path", "rule", "verdict"), free_prefix(pages)
     kept = [F.col(f"`{name}`") for name in pages.columns if name not in results]
+    rule, link, known, possible = (f"{own}{name}" for name in ("rule", "url", "listed", "possible"))
     parts = pages.select(*kept, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
-    ruled = parts.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
-    ruled = ruled.withColumn("_url", F.when(F.col("_rule").isNull() & (F.col("host") != ""), F.concat("host", "path")))
-    tested = possible_members(ruled, F.col("_url"), listed.select("canonical"), "_possible")
-    names = [F.col(f"`{name}`") for name in ruled.columns]
-    exact = listed.select(F.col("canonical").alias("_url")).distinct().withColumn("_listed", F.lit(True))
-    possible = tested.filter("_possible").select(*names).join(exact, "_url", "left")
-    others = tested.filter("NOT _possible").select(*names).withColumn("_listed", F.lit(None).cast("boolean"))
-    return possible.unionByName(others).select(
+    ruled = parts.withColumn(rule, matching_rule(F.col("host"), F.col("path"), rules))
+    ruled = ruled.withColumn(link, F.when(F.col(rule).isNull() & (F.col("host") != ""), F.concat("host", "path")))
+    tested = possible_members(ruled, F.col(link), listed.select("canonical"), possible)
+    exact = listed.select(F.col("canonical").alias(link)).distinct().withColumn(known, F.lit(True))
+    hits = tested.filter(F.col(possible)).join(exact, link, "left")
+    others = tested.filter(~F.col(possible)).withColumn(known, F.lit(None).cast("boolean"))
+    return hits.unionByName(others).select(
         *kept,
         "host",
         "path",
-        F.col("_rule.rule").alias("rule"),
-        F.coalesce("_rule.verdict", F.when(F.col("_listed"), "block").otherwise("allow")).alias("verdict"),
+        F.col(f"{rule}.rule").alias("rule"),
+        F.coalesce(f"{rule}.verdict", F.when(F.col(known), "block").otherwise("allow")).alias("verdict"),
     )

@@ -80,7 +80,9 @@ def test_archive_gives_back_exact_payloads(spark, tmp_path):
 
 def test_urls_are_judged_by_rules_then_list(spark):
     urls = ["http://X.Net/a?b", "https://www.example.net/en/1#x", "http://net", "http://notnet/", "http://bad.org/x?q", "http://bad.org/y", "no url", "", None]
-    pages = spark.createDataFrame([(k, url) for k, url in enumerate(urls)], "page_id long, url string").withColumn("block", F.lit(1))
+    pages = spark.createDataFrame([(k, url) for k, url in enumerate(urls)], "page_id long, url string")
+    clashing = ("block", "_block", "_bits", "_rule", "_url", "_listed", "_possible", "canonical", "rule", "a.b")
+    pages = pages.withColumns({name: F.lit(1) for name in clashing})
     listed = spark.createDataFrame([("bad.org/x",), ("bad.org/x",), (None,)], "canonical string")
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, listed, RULES).collect()}
     assert got == {
@@ -88,6 +90,7 @@ def test_urls_are_judged_by_rules_then_list(spark):
         3: ("notnet", "/", None, "allow"), 4: ("bad.org", "/x", None, "block"), 5: ("bad.org", "/y", None, "allow"),
         6: ("", "", None, "allow"), 7: ("", "", None, "allow"), 8: ("", "", None, "allow"),
     }
+    assert judge_urls(pages.limit(0), listed, RULES).count() == 0
 
 
 def targets_by_resharing(sizes, weights, share, passes):
