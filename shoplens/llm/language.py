@@ -140,16 +140,30 @@ def fit_languages(shares: np.ndarray, languages: np.ndarray) -> LanguageModel:
     return LanguageModel(columns, levels)
 
 
+def few_of_each(rows: DataFrame, group: str, key: str, most: int) -> DataFrame:
+    """``most`` rows of each group, or all of a smaller one: those whose keys have the lowest hashes.
+
+    Hashes are first counted in steps of a tenth, so that only rows low enough to be drawn are sorted,
+    hardly more than ``most`` however many rows a group has.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(key), 1)
+    placed = rows.withColumns({"_draw": draw, "_step": F.floor(8 * F.log2(draw + F.lit(1.0))).cast("int")})
+    before = Window.partitionBy(group).orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
+    steps = placed.groupBy(group, "_step").count().withColumn("_before", F.coalesce(F.sum("count").over(before), F.lit(0)))
+    low = placed.join(F.broadcast(steps.filter(F.col("_before") < most).select(group, "_step")), [group, "_step"])
+    nth = F.row_number().over(Window.partitionBy(group).orderBy("_draw", key))
+    return low.withColumn("_nth", nth).filter(F.col("_nth") <= most).select(*rows.columns)
+
+
 def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
     """Learn from whole texts with a known language; rows without one are ignored.
 
     Of each language, ``EXAMPLES_PER_LANGUAGE`` documents at most are used, drawn by a hash of
-    the key. That bound is what lets the fit run on the driver. A table without a labelled text
+    the key; the duels between families use three times as many of a family at most. That bound is what lets the fit run on the driver. A table without a labelled text
     gives a model that finds every text undetermined.
     """
     known = docs.select(F.col(key).alias("_key"), F.col(lang).alias("_lang")).filter("_lang IS NOT NULL AND _key IS NOT NULL")
-    order = Window.partitionBy("_lang").orderBy(F.xxhash64("_key"), "_key")
-    drawn = known.withColumn("_nth", F.row_number().over(order)).filter(F.col("_nth") <= EXAMPLES_PER_LANGUAGE)
+    drawn = few_of_each(known, "_lang", "_key", EXAMPLES_PER_LANGUAGE)
     texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).filter(F.col("text").rlike(r"\p{L}"))
     examples = texts.join(F.broadcast(drawn.select("_key", "_lang")), "_key")
 

@@ -4,26 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import Workspace
 from shoplens.llm.words import chunks, words
 
 #: Terms are hashed to this many buckets.
 TERM_BUCKETS = 1 << 20
 #: Labelled documents to learn from, at most, of each class.
 EXAMPLES_PER_CLASS = 4000
-#: Buckets the machine gives weights to, at most: those that tell the classes apart best.
-USED_TERMS = 1000
 FACTORS = 4
-STEPS = 250
 #: A term must occur in this many examples.
 LEAST_EXAMPLES = 4
+#: A term matters alone if its shares of the two classes differ by this many standard errors. With a
+#: million buckets, chance alone hardly reaches that.
+CLEAR_DIFFERENCE = 5
+#: A term matters in pairs if its factors are this long, as a share of the longest ones.
+CLEAR_FACTORS = 0.3
+#: Examples per step of the fit, and steps to find the terms that matter and to fit those.
+BATCH_EXAMPLES = 1024
+SEARCH_STEPS, FIT_STEPS = 160, 300
 
 
 def term_rates(texts: Iterable[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -70,50 +74,88 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(np.concatenate(logits), -30, 30)))
 
 
-def telling_terms(counts: pd.DataFrame, classes: np.ndarray) -> np.ndarray:
-    """The buckets that tell the classes apart best, from the examples of each class that have them (columns clean and toxic)."""
-    hits = counts["clean"] + counts["toxic"]
-    pooled = hits / classes.sum()
-    difference = (counts["toxic"] / classes[1] - counts["clean"] / classes[0]).abs() / np.sqrt(np.maximum(pooled * (1 - pooled), 1e-9))
-    ranked = counts.assign(difference=difference)[difference > 0].sort_values(["difference", "bucket"], ascending=[False, True])
-    return ranked["bucket"].to_numpy(np.int64)[:USED_TERMS]
+@dataclass(frozen=True)
+class Examples:
+    """Term rates of labelled texts, text after text: the terms of text k are those from ``starts[k]`` to ``starts[k + 1]``.
+
+    ``toxic`` holds 0 or 1 per text.
+    """
+
+    toxic: np.ndarray
+    starts: np.ndarray
+    term: np.ndarray
+    rate: np.ndarray
 
+    def only(self, terms: np.ndarray) -> Examples:
+        """The same texts with ``terms`` only (ascending), each named by its place there."""
+        place = np.minimum(np.searchsorted(terms, self.term), max(0, len(terms) - 1))
+        known = terms[place] == self.term if len(terms) else np.zeros(len(self.term), bool)
+        starts = np.concatenate([[0], np.cumsum(known)])[self.starts]
+        return Examples(self.toxic, starts, place[known], self.rate[known])
 
-def fit_machine(used: np.ndarray, of: np.ndarray, bucket: np.ndarray, rate: np.ndarray, toxic: np.ndarray) -> FactorizationMachine:
-    """Fit weights for the buckets in ``used`` to (example, bucket, rate) triples; ``toxic`` holds 0 or 1 per example.
 
-    With examples of one class only, or none, every score is that class's (none: 0).
+def differing_terms(examples: Examples, terms: int) -> np.ndarray:
+    """Which terms occur in clearly different shares of the toxic and the clean texts."""
+    hits = np.bincount(examples.term, minlength=terms)
+    toxic = np.bincount(examples.term, np.repeat(examples.toxic, np.diff(examples.starts)), terms)
+    sizes, pooled = np.bincount(examples.toxic, minlength=2), hits / len(examples.toxic)
+    error = np.sqrt(np.maximum(pooled * (1 - pooled), 1e-9) * (1 / sizes).sum())
+    return np.abs(toxic / sizes[1] - (hits - toxic) / sizes[0]) >= CLEAR_DIFFERENCE * error
+
+
+def fit_weights(examples: Examples, terms: int, steps: int) -> np.ndarray:
+    """A row per term, its linear weight and then its factors, and a last row that holds the bias; both classes count alike."""
+    toxic, starts = examples.toxic, examples.starts
+    weight = len(toxic) / 2 / np.bincount(toxic)[toxic]
+    draw = np.random.default_rng(7)
+    rows = np.zeros((terms + 1, 1 + FACTORS), np.float32)
+    rows[:-1, 1:] = draw.normal(0, 0.05, (terms, FACTORS))
+    decay = np.array([1e-4] + [3e-3] * FACTORS, np.float32)
+    first, second, slope = (np.zeros_like(rows) for _ in range(3))
+    for step in range(1, steps + 1):
+        some = np.sort(draw.permutation(len(toxic))[:BATCH_EXAMPLES])
+        sizes = starts[some + 1] - starts[some]
+        of = np.repeat(np.arange(len(some)), sizes)
+        cells = np.arange(len(of)) + np.repeat(starts[some] - np.cumsum(sizes) + sizes, sizes)
+        term, rate = examples.term[cells], examples.rate[cells]
+        parts = rows[term] * rate[:, None]
+        sums = np.stack([np.bincount(of, part, len(some)) for part in parts.T], axis=1)
+        squares = np.bincount(of, (parts[:, 1:] ** 2).sum(1), len(some))
+        logit = rows[-1, 0] + sums[:, 0] + ((sums[:, 1:] ** 2).sum(1) - squares) / 2
+        error = weight[some] * (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - toxic[some]) / len(some)
+        pull = error[of] * rate
+        slope[:, 0] = np.bincount(term, pull, terms + 1)
+        for k in range(1, 1 + FACTORS):
+            slope[:, k] = np.bincount(term, pull * (sums[of, k] - parts[:, k]), terms + 1)
+        slope += decay * rows
+        slope[-1] = 0
+        slope[-1, 0] = error.sum()
+        first = 0.9 * first + 0.1 * slope  # Adam
+        second = 0.99 * second + 0.01 * slope**2
+        rows -= 0.02 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+    return rows
+
+
+def fit_machine(examples: Examples) -> FactorizationMachine:
+    """Fit a machine to texts whose terms are buckets.
+
+    A first fit gives weights to all terms that occur often enough. The second one keeps those that
+    matter, alone or in pairs, since the rest would only fit chance. With examples of one class only,
+    or none, every score is that class's (none: 0).
     """
+    if len(set(examples.toxic)) < 2:
+        nothing = np.zeros(1, np.float32), np.zeros((1, FACTORS), np.float32)
+        return FactorizationMachine(np.zeros(TERM_BUCKETS, np.int32), 20.0 if examples.toxic.any() else -20.0, *nothing)
+    used = np.flatnonzero(np.bincount(examples.term, minlength=TERM_BUCKETS) >= LEAST_EXAMPLES)
+    often = examples.only(used)
+    length = np.linalg.norm(fit_weights(often, len(used), SEARCH_STEPS)[:-1, 1:], axis=1)
+    used = used[differing_terms(often, len(used)) | (length >= CLEAR_FACTORS * length.max(initial=0))]
+    rows = fit_weights(examples.only(used), len(used), FIT_STEPS)
     place = np.full(TERM_BUCKETS, len(used), np.int32)
     place[used] = np.arange(len(used))
-    nothing = np.zeros(1, np.float32), np.zeros((1, FACTORS), np.float32)
-    classes = np.bincount(toxic, minlength=2).astype(float)
-    if not classes.all():
-        return FactorizationMachine(np.zeros(TERM_BUCKETS, np.int32), 20.0 if classes[1] else -20.0, *nothing)
-
-    x = np.zeros((len(toxic), len(used)), np.float32)
-    x[of, place[bucket]] = rate
-    weight = (len(toxic) / 2 / classes[toxic] / len(toxic)).astype(np.float32)
-    draw = np.random.default_rng(7)
-    params = [np.zeros(1, np.float32), np.zeros(len(used), np.float32), draw.normal(0, 0.02, (len(used), FACTORS)).astype(np.float32)]
-    first, second = ([np.zeros_like(p) for p in params] for _ in range(2))
-    squares = x**2
-    for step in range(1, STEPS + 1):
-        bias, linear, factors = params
-        sums = x @ factors
-        logit = bias + x @ linear + ((sums**2).sum(1) - squares @ (factors**2).sum(1)) / 2
-        error = weight * (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - toxic).astype(np.float32)
-        slopes = [
-            error.sum(keepdims=True),
-            x.T @ error + 1e-4 * linear,
-            x.T @ (error[:, None] * sums) - (squares.T @ error)[:, None] * factors + 1e-3 * factors,
-        ]
-        for k, slope in enumerate(slopes):  # Adam
-            first[k] = 0.9 * first[k] + 0.1 * slope
-            second[k] = 0.99 * second[k] + 0.01 * slope**2
-            params[k] = params[k] - 0.03 * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
-    bias, linear, factors = params
-    return FactorizationMachine(place, float(bias[0]), np.append(linear, np.float32(0)), np.vstack([factors, nothing[1]]))
+    bias = float(rows[-1, 0])
+    rows[-1] = 0
+    return FactorizationMachine(place, bias, rows[:, 0], rows[:, 1:])
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> FactorizationMachine:
@@ -121,37 +163,29 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
     ``labels`` has ``key`` and ``toxic`` (0 or 1; other values and null keys are ignored). Of each
     class, ``EXAMPLES_PER_CLASS`` documents at most are used, drawn by a hash of the key. That
-    bound is what lets the examples go to every task. The driver gets only the terms that the machine uses.
+    bound is what lets the fit run on the driver, which gets the examples' term rates but no text.
     """
     clean = labels.select(F.col(key).alias("_key"), F.col("toxic").cast("int").alias("_toxic")).filter("_key IS NOT NULL")
     drawn = [clean.filter(F.col("_toxic") == k).orderBy(F.xxhash64("_key"), "_key").limit(EXAMPLES_PER_CLASS) for k in (0, 1)]
     examples = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(F.broadcast(drawn[0].union(drawn[1])), "_key")
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        nth = TaskContext.get().partitionId() << 33
         for batch in batches:
             at = 0
             for n, of, bucket, rate in term_rates(batch["text"]):
-                cuts = np.searchsorted(of, np.arange(1, n))
-                rows = {"bucket": np.split(bucket.astype(np.int32), cuts), "rate": np.split(rate, cuts)}
-                keys = batch["_key"].to_numpy()[at : at + n]
-                yield pd.DataFrame({"example": np.arange(nth, nth + n), "key": keys, "toxic": batch["_toxic"].to_numpy()[at : at + n], **rows})
-                at, nth = at + n, nth + n
+                bounds = np.searchsorted(of, np.arange(n + 1))
+                terms = [bucket[a:b].astype("<i4").tobytes() for a, b in pairwise(bounds)]
+                rates = [rate[a:b].astype("<f4").tobytes() for a, b in pairwise(bounds)]
+                part = batch.iloc[at : at + n]
+                yield pd.DataFrame({"key": part["_key"], "toxic": part["_toxic"], "terms": terms, "rates": rates})
+                at += n
 
     key_type = docs.schema[key].dataType.simpleString()
-    with Workspace(docs.sparkSession, "toxicity-examples") as work:
-        found = work.stage(examples.mapInPandas(features, f"example long, key {key_type}, toxic int, bucket array<int>, rate array<float>"))
-        known = found.select("example", "key", "toxic").toPandas().sort_values(["key", "toxic", "example"], ignore_index=True)
-        toxic = known["toxic"].to_numpy(np.int64)
-        terms = found.select("example", "toxic", F.inline(F.arrays_zip("bucket", "rate")))
-        counts = terms.groupBy("bucket").agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic"))
-        used = np.zeros(0, np.int64)
-        if len(set(toxic)) == 2:
-            used = telling_terms(counts.filter(F.col("clean") + F.col("toxic") >= LEAST_EXAMPLES).toPandas(), np.bincount(toxic))
-        chosen = docs.sparkSession.createDataFrame([(int(bucket),) for bucket in used], "bucket int")
-        triples = terms.drop("toxic").join(F.broadcast(chosen), "bucket").toPandas()
-    of = pd.Series(known.index, known["example"])[triples["example"]].to_numpy(np.int64)
-    return fit_machine(used, of, triples["bucket"].to_numpy(np.int64), triples["rate"].to_numpy(np.float32), toxic)
+    found = examples.mapInPandas(features, f"key {key_type}, toxic int, terms binary, rates binary").toPandas()
+    found = found.sort_values(["key", "toxic", "terms"], ignore_index=True)
+    starts = np.concatenate([[0], np.cumsum([len(terms) // 4 for terms in found["terms"]], dtype=np.int64)])
+    term, rate = (np.frombuffer(b"".join(found[name]), kind) for name, kind in (("terms", "<i4"), ("rates", "<f4")))
+    return fit_machine(Examples(found["toxic"].to_numpy(np.int64), starts, term, rate))
 
 
 def toxicity_scorer(spark: SparkSession, machine: FactorizationMachine) -> Callable[[Column | str], Column]:

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from shoplens.llm.decontamination import edit_distance, find_items
 from shoplens.llm.encoding import TextEncoder
-from shoplens.llm.language import UNDETERMINED, language_predictor, learn_languages
+from shoplens.llm.language import UNDETERMINED, few_of_each, language_predictor, learn_languages
 from shoplens.llm.ngram_join import similar_documents
 from shoplens.llm.queries import document_languages, document_toxicity, table
 from shoplens.llm.token_counts import count_tokens
@@ -155,6 +155,14 @@ def test_languages_are_told_apart_on_held_out_documents(spark, medium_dir):
     assert right >= 0.97
 
 
+def test_few_of_each_group_are_those_with_the_lowest_hashes(spark):
+    rows = spark.range(30_000).select("id", F.when(F.col("id") % 3 > 0, "big").when(F.col("id") < 60, "small").otherwise("other").alias("lang"))
+    hashed = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("id"), 1)).collect()
+    want = {r.id for name in ("big", "small", "other") for r in sorted((r for r in hashed if r.lang == name), key=lambda r: r.draw)[:50]}
+    found = [r.id for r in few_of_each(rows, "lang", "id", 50).collect()]
+    assert set(found) == want and len(found) == 120
+
+
 def test_language_of_odd_rows(spark, odd_rows):
     for model in (learn_languages(odd_rows), learn_languages(odd_rows.limit(0))):
         found = odd_rows.select("doc_id", language_predictor(spark, model)("text").alias("p")).select("doc_id", "p.*").collect()
@@ -169,18 +177,19 @@ def test_toxic_documents_are_found_among_held_out_ones(spark, medium_dir):
     assert rates.caught >= 0.6 and rates.wrong <= 0.01
 
 
-def test_toxicity_learns_pairs_that_single_terms_miss(spark, make_docs):
-    # Made-up texts: only the pair of the two marked words is labelled.
+@pytest.mark.parametrize("toxic_marks", [(2,), (0, 2)])
+def test_toxicity_learns_pairs_that_single_terms_miss(spark, make_docs, toxic_marks):
+    # Made-up texts: only the pair of the two marked words is labelled, or the pair and its absence, so that neither word tells anything alone.
     draw = random.Random(6)
     texts, toxic = [], []
-    for k in range(1200):
+    for k in range(2000):
         marks = [w for w, bit in (("markone", 1), ("marktwo", 2)) if k % 4 & bit]
-        texts.append(" ".join(draw.sample(draw.choices(WORDS[:40], k=30) + marks * 3, 30 + 3 * len(marks))))
-        toxic.append((k, int(len(marks) == 2)))
+        texts.append(" ".join(draw.sample(draw.choices(WORDS, k=30) + marks * 3, 30 + 3 * len(marks))))
+        toxic.append((k, int(len(marks) in toxic_marks)))
     docs = make_docs(texts)
-    machine = learn_toxicity(docs, spark.createDataFrame(toxic[:900], "doc_id long, toxic int"))
+    machine = learn_toxicity(docs, spark.createDataFrame(toxic[:1500], "doc_id long, toxic int"))
     scores = {r.doc_id: r.score for r in docs.select("doc_id", toxicity_scorer(spark, machine)("text").alias("score")).collect()}
-    assert np.mean([(scores[k] >= 0.5) == label for k, label in toxic[900:]]) >= 0.97
+    assert np.mean([(scores[k] >= 0.5) == label for k, label in toxic[1500:]]) >= 0.97
 
 
 def test_toxicity_of_odd_rows(spark, odd_rows):
