@@ -1,8 +1,10 @@
 """Near copies among embeddings: all pairs of equal labels, sifted through randomly rotated binary codes.
 
-A unit vector is rotated at random and each coordinate's sign becomes one bit. The angle between
-the vector and its code is known, so the code's inner product with another vector bounds how close
-that one can be. The bound dismisses most pairs and never a close one; the rest are computed exactly.
+A unit vector is rotated at random and each coordinate's sign becomes one bit. The code is stored with a
+correction factor, the inner product of the vector and its code. Another vector's inner product with the code,
+divided by that factor, is an unbiased estimate of its inner product with the vector itself, and the factor
+bounds the error as well. Only pairs whose estimate comes within that bound of the threshold are computed
+exactly. The bound holds for every pair, not just for most, so no close pair is missed.
 
 The vectors of a label are cut into blocks, and each pair of blocks is compared on its own. Memory is
 bounded however many vectors share a label or are near copies; the time grows with the square of a label's size.
@@ -11,12 +13,14 @@ bounded however many vectors share a label or are near copies; the time grows wi
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.storage import Workspace, file_system, staged
@@ -27,29 +31,63 @@ BLOCK_ROWS = 4096
 TILE_ROWS = 1024
 
 
+@lru_cache(maxsize=4)
 def rotation(size: int) -> np.ndarray:
     """A random rotation in ``size`` dimensions."""
     return np.linalg.qr(np.random.default_rng(11).normal(size=(size, size)))[0]
 
 
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """The rows at length 1; squares of huge or tiny components stay finite."""
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def encode(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The packed sign bits of each rotated unit vector, and its correction factor."""
+    turned = unit @ rotation(unit.shape[1]).T
+    return np.packbits(turned > 0, axis=1), np.abs(turned).sum(1) / np.sqrt(unit.shape[1])
+
+
+def estimator(codes: np.ndarray, factors: np.ndarray, size: int) -> np.ndarray:
+    """A row per code whose inner product with a rotated unit vector estimates that with the coded vector, without bias."""
+    signs = np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1
+    return signs / (np.sqrt(size) * factors[:, None]).astype(np.float32)
+
+
+def least_estimates(factors: np.ndarray, threshold: float, size: int) -> np.ndarray:
+    """The lowest estimate that each coded vector can get for an inner product of ``threshold`` or more.
+
+    For inner product s and factor f, an estimate is off by sqrt(1 - f^2) / f * sqrt(1 - s^2) at most.
+    """
+    factors = np.minimum(factors, 1)
+    lowest = np.maximum(min(threshold, 1), -factors)
+    error = np.sqrt(1 - factors**2) / factors * np.sqrt(1 - lowest**2)
+    return (lowest - error - (size + 8) * 2.0**-23 / factors).astype(np.float32)  # the last term covers the rounding of 32-bit sums
+
+
 class Block:
     """The vectors of one block, sorted by group, with their codes."""
 
     def __init__(self, path: str, threshold: float):
         files, folder = file_system(path)
-        rows = pq.read_table(folder, filesystem=files, columns=["rep", "copies", "group", "vector"]).sort_by("group")
-        self.ids, self.copies, self.group = (rows[name].to_numpy() for name in ("rep", "copies", "group"))
-        vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # squares of huge or tiny components stay finite
-        self.unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        rows = pq.read_table(folder, filesystem=files, columns=["rep", "copies", "group", "vector", "code", "factor"]).sort_by("group")
+        self.ids, self.copies, self.group, factors = (rows[name].to_numpy() for name in ("rep", "copies", "group", "factor"))
+        self.unit = unit_vectors(rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1))
         size = self.unit.shape[1]
-        turned = self.unit @ rotation(size).T
-        self.turned = turned.astype(np.float32)
-        self.code = np.where(turned > 0, 1, -1).astype(np.float32) / np.float32(np.sqrt(size))
-        # A close vector is at most the threshold's angle away from this one, which is at a known angle from its code.
-        angle = np.arccos(np.clip(np.abs(turned).sum(1) / np.sqrt(size), -1, 1)) + np.arccos(np.clip(threshold, -1, 1))
-        # The last term covers the rounding of 32-bit sums.
-        self.least = (np.cos(np.minimum(angle, np.pi)) - (size + 8) * 2.0**-23).astype(np.float32)
+        codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8).reshape(len(rows), -1)
+        self.estimator, self.least = estimator(codes, factors, size), least_estimates(factors, threshold, size)
+
+    @cached_property
+    def turned(self) -> np.ndarray:
+        return (self.unit @ rotation(self.unit.shape[1]).T).astype(np.float32)
+
+
+def _with_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for _, part in batch.groupby(batch["vector"].str.len()):
+            codes, factors = encode(unit_vectors(np.stack(part["vector"])))
+            yield part.assign(code=[code.tobytes() for code in codes], factor=factors)
 
 
 def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -76,7 +114,7 @@ def compare_blocks(a: Block, b: Block, threshold: float) -> pd.DataFrame:
             left, right = slice(i, i + TILE_ROWS), slice(j, j + TILE_ROWS)
             if a.group[left][-1] < b.group[right][0] or b.group[right][-1] < a.group[left][0]:
                 continue
-            near = a.turned[left] @ b.code[right].T >= b.least[right]
+            near = a.turned[left] @ b.estimator[right].T >= b.least[right]
             near &= a.group[left][:, None] == b.group[right]
             if a is b and i == j:
                 near = np.triu(near, 1)
@@ -123,6 +161,7 @@ def _linked(vectors: DataFrame, threshold: float, key: str, vector: str, label:
         F.when(F.col("cuts").isNull(), F.xxhash64(size, F.pmod("group", F.lit(shared)))).otherwise(F.col("group")).alias("owner"),
         F.coalesce(F.pmod("code1", "cuts"), F.lit(0)).cast("long").alias("nth"),
     )
+    cut = cut.mapInPandas(_with_codes, StructType([*cut.schema]).add("code", "binary").add("factor", "double"))
     path = work.folder()
     cut.repartition("owner", "nth").write.partitionBy("owner", "nth").parquet(path)
     blocks = vectors.sparkSession.read.schema(cut.schema).parquet(path).select("owner", "nth").distinct()

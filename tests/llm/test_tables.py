@@ -50,6 +50,21 @@ def test_no_link_near_the_threshold_is_missed(spark):
     assert found.filter("n_links = 1 AND component_id = vec_id - vec_id % 2").count() == len(rows)
 
 
+def test_codes_estimate_without_bias_and_leave_few_pairs_to_compute():
+    draw = np.random.default_rng(4)
+    base = embedding_join.unit_vectors(draw.normal(size=(1500, 64)))
+    for spread in (0.02, 0.05, 0.2):
+        other = embedding_join.unit_vectors(base + draw.normal(size=base.shape) * spread)
+        codes, factors = embedding_join.encode(other)
+        estimates = (base @ embedding_join.rotation(64).T) @ embedding_join.estimator(codes, factors, 64).T
+        exact = base @ other.T
+        assert abs((estimates - exact).mean()) < 0.001 and abs(np.diag(estimates - exact).mean()) < 0.01
+        for threshold in (0.93, 0.5, -0.9):
+            chosen = estimates >= embedding_join.least_estimates(factors, threshold, 64)
+            assert chosen[exact >= threshold].all()
+            assert threshold < 0.9 or chosen[exact < threshold].sum() < 0.001 * exact.size + len(base)
+
+
 def test_many_near_copies_are_compared_in_small_blocks(spark, monkeypatch):
     monkeypatch.setattr(embedding_join, "BLOCK_ROWS", 100)
     draw = np.random.default_rng(5)
