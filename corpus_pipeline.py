@@ -3,6 +3,10 @@
 Toxic documents are dropped, one document of each group of near copies is kept, documents that hold
 benchmark items are dropped, the sources are mixed to their target weights, and the result is
 written as token ids. Each stage works on what the one before kept.
+
+Documents without text pass the first three stages and become an end id alone if the mix takes them.
+Rows that repeat a doc_id are judged one by one and stay or go together where the doc_id decides. Of an
+empty table every stage makes an empty one. Columns other than those of documents are left out.
 """
 
 from __future__ import annotations
