@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from shoplens.llm.decontamination import edit_distance, find_items
 from shoplens.llm.encoding import TextEncoder
 from shoplens.llm.language import UNDETERMINED, few_of_each, language_predictor, learn_languages
-from shoplens.llm.ngram_join import similar_documents
+from shoplens.llm.ngram_join import shingle_counts, similar_documents
 from shoplens.llm.queries import document_languages, document_toxicity, table
 from shoplens.llm.token_counts import count_tokens
 from shoplens.llm.token_store import PerfectHash, read_token_store, write_token_store
@@ -56,6 +56,12 @@ def test_similar_documents_equal_a_comparison_of_all_pairs(make_docs):
     assert found == brute_groups(dict(enumerate(texts)))
 
 
+def test_shingles_of_every_document_are_counted(spark):
+    texts = [f"the same five common words {k}" for k in range(300)]
+    counts = shingle_counts(spark.createDataFrame(enumerate([*texts, None, ""]), "id long, text string").repartition(3))
+    assert counts.sum() == 600 and counts.max() == 300
+
+
 def test_similar_documents_keep_odd_rows(odd_rows):
     found = sorted((r.doc_id, r.n_shingles, r.component_id) for r in similar_documents(odd_rows).collect())
     assert found == [(0, 0, 0), (1, 0, 1), (2, 0, 2), (3, 1, 3), (3, 1, 3), (4, 1, 3), (5, 1, 5), (5, 1, 5), (6, 3, 6)]
