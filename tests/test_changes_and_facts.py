@@ -195,3 +195,19 @@ def test_forecast_follows_the_trend_and_each_states_share(spark):
     got = {(r.week, r.customer_state): r.predicted_orders for r in found.collect()}
     weeks = [monday + dt.timedelta(weeks=k) for k in (30, 31)]
     assert got == pytest.approx({(w, s): n * (40 + k) for k, w in enumerate(weeks) for s, n in (("A", 3), (None, 1), ("gone", 0))})
+
+
+def test_a_merge_computes_its_updates_once(spark, small_dir, tmp_path):
+    table = loads.refresh_customer_dimension(spark, small_dir)
+    before = rows_of(table.collect())
+    updates = catalog.plain_dimension(table.limit(3))
+
+    def note(batches):
+        for batch in batches:
+            with open(tmp_path / "computed", "a") as out:
+                out.write("x" * len(batch))
+            yield batch
+
+    catalog.upsert_dimension(spark, updates.mapInPandas(note, updates.schema))
+    assert (tmp_path / "computed").read_text() == "xxx"
+    assert rows_of(spark.table(DIM_TABLE).collect()) == before
