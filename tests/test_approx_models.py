@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.operators import models as learning
 from shoplens.plans import core, models, reports
 from shoplens.sources.tables import read_input
 
@@ -94,3 +95,8 @@ def test_clusters_cover_every_person_once(spark, medium_dir, tmp_path):
     assert out.count() == rfm.count() == out.select("customer_key").distinct().count()
     clusters = {r.cluster for r in out.select("cluster").distinct().collect()}
     assert clusters <= {0, 1, 2, 3} and len(clusters) >= 2
+
+
+def test_more_rows_are_learned_from_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(learning, "ROWS_PER_TASK", 10)
+    assert learning.in_equal_parts(spark.range(1000)).rdd.getNumPartitions() == 101
