@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.config import DEMAND_TABLE, DIM_REJECTS_TABLE, DIM_TABLE, FACTS_ALONE_TABLE, FACTS_TABLE, RAW_ORDERS_TABLE
@@ -208,13 +209,13 @@ def erase_persons(
     }
     report = []
     for (name, rows), source in zip(cleaned.items(), (customers, orders)):
-        rows, staged = catalog.stage(spark, rows, f"{name}-erasure")
-        # Files are named in the order of the ranges.
-        rows.repartitionByRange(ORDER_COLUMN).sortWithinPartitions(ORDER_COLUMN).drop(ORDER_COLUMN, "blanked").write.parquet(f"{target_dir}/{name}.parquet")
-        after, blanked = rows.agg(F.count(F.lit(1)), F.count_if("blanked")).first()
-        before = source.count()
-        report.append((name, before, before - after, blanked, after))
-        catalog.drop_staged(spark, staged)
+        # Files are named in the order of the ranges. Rows are counted on their way to them.
+        counted = Observation(f"erasure_{uuid.uuid4().hex}")
+        rows = rows.repartitionByRange(ORDER_COLUMN).sortWithinPartitions(ORDER_COLUMN)
+        rows = rows.observe(counted, F.count(F.lit(1)).alias("after"), F.count_if("blanked").alias("blanked"))
+        rows.drop(ORDER_COLUMN, "blanked").write.parquet(f"{target_dir}/{name}.parquet")
+        before, after = source.count(), counted.get["after"]
+        report.append((name, before, before - after, counted.get["blanked"], after))
     keys = listed.select(mask_id("customer_unique_id").alias("customer_key"))
     if spark.catalog.tableExists(rejects_table):
         catalog.delete_keys(spark, keys, rejects_table)
