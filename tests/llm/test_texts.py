@@ -4,6 +4,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -13,6 +14,7 @@ from shoplens.llm.encoding import TextEncoder
 from shoplens.llm.language import UNDETERMINED, few_of_each, language_predictor, learn_languages
 from shoplens.llm.ngram_join import shingle_counts, similar_documents
 from shoplens.llm.queries import document_languages, document_toxicity, table
+from shoplens.llm.storage import BATCH_BYTES, small_batches
 from shoplens.llm.token_counts import count_tokens
 from shoplens.llm.token_store import PerfectHash, read_token_store, write_token_store
 from shoplens.llm.toxicity import learn_toxicity, toxicity_scorer
@@ -79,6 +81,19 @@ def test_encoder_gives_the_tokenizers_ids():
     assert list(encoder.encode([None, ""])) == [b"", b""]
 
 
+def test_small_batches_bound_what_a_worker_gets_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"size": [int(batch["text"].str.len().sum())]})
+
+    texts = spark.range(2000, numPartitions=1).select(F.repeat(F.lit("x"), 1000).alias("text"))
+    before = spark.conf.get(BATCH_BYTES, None)
+    with small_batches(spark, 100_000):
+        found = [row.size for row in texts.mapInPandas(sizes, "size long").collect()]
+    assert sum(found) == 2_000_000 and max(found) < 200_000
+    assert spark.conf.get(BATCH_BYTES, None) == before
+
+
 def test_token_store_gives_back_all_documents(spark, odd_rows, tmp_path):
     store = write_token_store(odd_rows, str(tmp_path), TOKENIZER, 2)
     got = read_token_store(spark, store, odd_rows.select("doc_id").union(spark.range(100, 200).toDF("doc_id"))).collect()
