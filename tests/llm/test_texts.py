@@ -81,6 +81,25 @@ def test_encoder_gives_the_tokenizers_ids():
     assert list(encoder.encode([None, ""])) == [b"", b""]
 
 
+def test_encoder_sends_many_new_words_as_one_text():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        definition = file.read()
+    encoder, plain, sent = TextEncoder(definition), Tokenizer.from_str(definition), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Counting()
+    text = "".join(f" wörd{chr(97 + k % 26)}{chr(97 + k // 26)}q" for k in range(600))
+    for _ in range(2):
+        sent.clear()
+        assert np.frombuffer(next(encoder.encode([text])), "<u2").tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert 0 < len(sent) < 10
+        encoder.forget()
+
+
 def test_small_batches_bound_what_a_worker_gets_at_once(spark):
     def sizes(batches):
         for batch in batches:
