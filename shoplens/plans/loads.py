erase_persons: compute the lists of persons and accounts once

Symptom: An erasure computed its list of persons anew for every table it cleans, and shuffled all customer and order records to find the few listed ones.
Evidence: The list was read six times. Spark could not tell that it was short, so it sorted both sides of each join, and did so twice where the output is split into ranges.
Fix: Stage the list and the accounts that only those persons hold. Spark then knows their sizes and broadcasts short ones. Rows of orders and of the dimension are no longer counted twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 926 -> 810 s, shuffle 7.28 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.89 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 404 -> 352 MB; at 6 GB of input CPU 4087 -> 3016 s, shuffle 44.02 -> 28.30 GB, spill 0.93 -> 0.00 GB, read 20.26 -> 23.34 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 2122 -> 436 MB; with hot keys, at 1 GB of input CPU 996 -> 804 s, shuffle 7.23 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.88 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 404 -> 352 MB.

@@ -202,26 +202,34 @@ def erase_persons(
     before and after, deleted and blanked, per table.
     """
     customers, orders = (read_input(spark, source_dir, name, with_order=True) for name in ("customers", "orders"))
-    listed = persons.select("customer_unique_id").where(F.col("customer_unique_id").isNotNull()).distinct()
-    cleaned = {
-        "shop_customers": erasure.without_persons(customers, listed).withColumn("blanked", F.lit(False)),
-        "shop_orders": erasure.without_accounts(orders, erasure.orphaned_accounts(customers, listed)),
-    }
-    report = []
-    for (name, rows), source in zip(cleaned.items(), (customers, orders)):
-        # Files are named in the order of the ranges. Rows are counted on their way to them.
-        counted = Observation(f"erasure_{uuid.uuid4().hex}")
-        rows = rows.repartitionByRange(ORDER_COLUMN).sortWithinPartitions(ORDER_COLUMN)
-        rows = rows.observe(counted, F.count(F.lit(1)).alias("after"), F.count_if("blanked").alias("blanked"))
-        rows.drop(ORDER_COLUMN, "blanked").write.parquet(f"{target_dir}/{name}.parquet")
-        before, after = source.count(), counted.get["after"]
-        report.append((name, before, before - after, counted.get["blanked"], after))
-    keys = listed.select(mask_id("customer_unique_id").alias("customer_key"))
-    if spark.catalog.tableExists(rejects_table):
-        catalog.delete_keys(spark, keys, rejects_table)
-    deleted = catalog.delete_keys(spark, keys, table)
-    after = spark.table(table).count()
-    report.append((table, after + deleted, deleted, 0, after))
+    # Both lists are staged: several steps read them, and Spark can broadcast a small one once it knows the size.
+    listed, listed_path = catalog.stage(spark, persons.select("customer_unique_id").where(F.col("customer_unique_id").isNotNull()).distinct(), "erased-persons")
+    paths = [listed_path]
+    try:
+        accounts, accounts_path = catalog.stage(spark, erasure.orphaned_accounts(customers, listed), "erased-accounts")
+        paths.append(accounts_path)
+        cleaned = {
+            "shop_customers": erasure.without_persons(customers, listed).withColumn("blanked", F.lit(False)),
+            "shop_orders": erasure.without_accounts(orders, accounts),
+        }
+        report = []
+        for name, rows in cleaned.items():
+            # Files are named in the order of the ranges. Rows are counted on their way to them.
+            counted = Observation(f"erasure_{uuid.uuid4().hex}")
+            rows = rows.repartitionByRange(ORDER_COLUMN).sortWithinPartitions(ORDER_COLUMN)
+            rows = rows.observe(counted, F.count(F.lit(1)).alias("after"), F.count_if("blanked").alias("blanked"))
+            rows.drop(ORDER_COLUMN, "blanked").write.parquet(f"{target_dir}/{name}.parquet")
+            after = counted.get["after"]
+            before = customers.count() if name == "shop_customers" else after  # orders only lose their account
+            report.append((name, before, before - after, counted.get["blanked"], after))
+        keys = listed.select(mask_id("customer_unique_id").alias("customer_key"))
+        if spark.catalog.tableExists(rejects_table):
+            catalog.delete_keys(spark, keys, rejects_table)
+        before, after = catalog.delete_keys(spark, keys, table)
+        report.append((table, before, before - after, 0, after))
+    finally:
+        for path in paths:
+            catalog.drop_staged(spark, path)
     return spark.createDataFrame(report, "table_name string, rows_before long, rows_deleted long, rows_blanked long, rows_after long")
 
 

@@ -189,8 +189,8 @@ def earlier_versions(spark: SparkSession, table: str) -> list[str]:
     return [str(one.getPath()) for one in found if one.getPath().getName() != current.getName()]
 
 
-def delete_keys(spark: SparkSession, keys: DataFrame, table: str, key: str = "customer_key") -> int:
-    """Delete the rows of ``table`` whose ``key`` is in ``keys`` (one column), and return how many went.
+def delete_keys(spark: SparkSession, keys: DataFrame, table: str, key: str = "customer_key") -> tuple[int, int]:
+    """Delete the rows of ``table`` whose ``key`` is in ``keys`` (one column), and return its row counts before and after.
 
     The other rows move to a new version of the table. Of the former versions, this process deletes those that it made. Any
     others may still hold the deleted rows; the log names them, and ``earlier_versions`` lists them.
@@ -202,7 +202,7 @@ def delete_keys(spark: SparkSession, keys: DataFrame, table: str, key: str = "cu
         _drop_own_version(spark, version)
     if left := earlier_versions(spark, table):
         log.warning("former versions of %s, made by other runs, still have to be deleted: %s", table, left)
-    return before - written
+    return before, written
 
 
 def drop_staged(spark: SparkSession, path: str) -> None:

@@ -175,6 +175,26 @@ def test_erased_persons_leave_no_trace(spark, loaded, tmp_path):
     assert [row[:stamp] for row in rows_of(loads.refresh_customer_dimension(spark, str(tmp_path)).collect())] == dimension
 
 
+def test_an_erasure_computes_its_list_once(spark, small_dir, tmp_path):
+    """Missing, repeated and unknown ids are among the listed ones."""
+    loads.refresh_customer_dimension(spark, small_dir)
+    customers = read_inputs(spark, small_dir)["customers"]
+    person = customers.first().customer_unique_id
+
+    def note(batches):
+        for batch in batches:
+            with open(tmp_path / "computed", "a") as out:
+                out.write("x" * len(batch))
+            yield batch
+
+    listed = spark.createDataFrame([(person,), (person,), (None,), ("nobody",)], "customer_unique_id string")
+    report = {r.table_name: r for r in loads.erase_persons(spark, small_dir, listed.mapInPandas(note, listed.schema), f"{tmp_path}/erased").collect()}
+    assert (tmp_path / "computed").read_text() == "xxxx"
+    assert report["shop_customers"].rows_deleted == customers.where(F.col("customer_unique_id") == person).count()
+    assert report["shop_orders"].rows_before == report["shop_orders"].rows_after == read_inputs(spark, small_dir)["orders"].count()
+    assert report[DIM_TABLE].rows_deleted == 1
+
+
 def test_forecast_beats_last_years_weeks(spark, large_dir):
     rows = loads.weekly_demand_forecast(spark, large_dir).collect()
     raw = read_inputs(spark, large_dir)
