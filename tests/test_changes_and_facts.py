@@ -231,3 +231,40 @@ def test_a_merge_computes_its_updates_once(spark, small_dir, tmp_path):
     catalog.upsert_dimension(spark, updates.mapInPandas(note, updates.schema))
     assert (tmp_path / "computed").read_text() == "xxx"
     assert rows_of(spark.table(DIM_TABLE).collect()) == before
+
+
+def test_a_merge_stages_only_its_updates(spark, small_dir, monkeypatch):
+    table, staged, stage = loads.refresh_customer_dimension(spark, small_dir), [], catalog.stage
+
+    def counted(*args):
+        copy = stage(*args)
+        staged.append(copy[0].count())
+        return copy
+
+    monkeypatch.setattr(catalog, "stage", counted)
+    catalog.upsert_dimension(spark, catalog.plain_dimension(table.limit(3)))
+    assert max(staged) == 3 < spark.table(DIM_TABLE).count()
+
+
+def test_a_merge_sets_aside_what_was_appended_unchecked(spark, small_dir):
+    """Rows that repeat a key or lack one, in the table and in the updates. An update replaces all rows of its key."""
+    rows = catalog.plain_dimension(loads.refresh_customer_dimension(spark, small_dir)).orderBy("customer_key").limit(6).collect()
+    keys = [row.customer_key for row in rows]
+    known = spark.createDataFrame([*rows, rows[0], rows[1]], spark.table(DIM_TABLE).schema)
+    lacking = known.limit(1).withColumn("customer_key", F.lit(None).cast("string"))
+    catalog.replace_table(spark, known.unionByName(lacking), DIM_TABLE)
+    catalog.replace_table(spark, spark.table(DIM_REJECTS_TABLE).limit(0), DIM_REJECTS_TABLE)
+    updates = spark.createDataFrame([rows[1], rows[2], rows[2]], known.schema)
+    report = catalog.upsert_dimension(spark, updates.unionByName(lacking))
+    assert sorted(r.customer_key for r in spark.table(DIM_TABLE).collect()) == sorted([keys[1], *keys[3:]])
+    found = sorted((r.customer_key or "", r.rule) for r in spark.table(DIM_REJECTS_TABLE).collect())
+    assert found == sorted([(keys[0], "duplicate_key")] * 2 + [(keys[2], "duplicate_key")] * 2 + [("", "null_key")] * 2)
+    assert (report.rows_written, report.rows_rejected) == (4, 6)
+
+
+def test_a_merge_fills_an_empty_table(spark, small_dir):
+    rows = catalog.plain_dimension(loads.refresh_customer_dimension(spark, small_dir)).limit(4).collect()
+    catalog.truncate_table(spark)
+    updates = spark.createDataFrame(rows, spark.table(DIM_TABLE).schema)
+    assert catalog.upsert_dimension(spark, updates.limit(0)).rows_written == 0
+    assert catalog.upsert_dimension(spark, updates).rows_written == spark.table(DIM_TABLE).count() == 4
