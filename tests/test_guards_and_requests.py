@@ -56,6 +56,20 @@ def test_a_refused_refresh_changes_nothing(spark, small_dir):
     assert spark.table(DIM_TABLE).agg(F.sum("total_revenue")).first()[0] == 0
 
 
+def test_run_reports_count_no_table_twice(spark, odd_dir, monkeypatch):
+    counted, shape = {}, catalog.reports.table_shape
+
+    def noted(df, name, rows=None):
+        counted[name] = rows is None
+        return shape(df, name, rows)
+
+    monkeypatch.setattr(catalog.reports, "table_shape", noted)
+    raw = read_inputs(spark, odd_dir)
+    shapes = {r["table_name"]: r["rows"] for r in catalog.refresh_dimension(spark, raw).details["table_shapes"]}
+    assert counted == {"shop_customers": False, "shop_orders": True, "shop_payments": True, DIM_TABLE: False}
+    assert shapes == {f"shop_{name}": rows.count() for name, rows in raw.items()} | {DIM_TABLE: spark.table(DIM_TABLE).count()}
+
+
 def test_export_files_are_taken_up_once(spark, tmp_path, monkeypatch):
     def run():
         done = loads.load_changed_exports(spark, f"{tmp_path}/*/x*.csv", "taken_orders")
